@@ -48,7 +48,8 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object (cast to an empty struct succeeds only for objects)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_null_or_absent(v: Column) -> Column:
@@ -60,8 +61,20 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
-def checked_value(m: Column, t: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """Return ``(value, ok)`` for a VARIANT member ``m`` of JSON type ``t``.
+def parsed_number(m: Column, dtype: T.DataType) -> Column | None:
+    """The member as a wide number, computed once per field before the checks
+    (decimal for integer types, double for doubles); None for other types."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return F.try_variant_get(m, "$", "decimal(38,9)")
+    if isinstance(dtype, T.DoubleType):
+        return F.try_variant_get(m, "$", "double")
+    return None
+
+
+def checked_value(m: Column, t: Column, dtype: T.DataType, num: Column | None = None
+                  ) -> tuple[Column, Column]:
+    """Return ``(value, ok)`` for a VARIANT member ``m`` of JSON type ``t``;
+    ``num`` is ``parsed_number(m, dtype)`` when already computed.
 
     ``value`` is the member as ``dtype`` and ``ok`` is true when the member is
     absent or null, or of an accepted JSON type and in range:
@@ -73,21 +86,21 @@ def checked_value(m: Column, t: Column, dtype: T.DataType) -> tuple[Column, Colu
     """
     nullish = t.isNull() | (t == "VOID")
     numeric = (t == "STRING") | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+    if num is None:
+        num = parsed_number(m, dtype)
     if isinstance(dtype, T.StringType):
         good = t == "STRING"
         value = F.when(good, F.try_variant_get(m, "$", "string"))
     elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         lo, hi = INT_RANGES[dtype.simpleString()]
-        d = F.try_variant_get(m, "$", "decimal(38,9)")
-        good = numeric & (d == F.floor(d)) & d.between(F.lit(lo), F.lit(hi))
-        value = F.when(good, d.cast(dtype))
+        good = numeric & (num == F.floor(num)) & num.between(F.lit(lo), F.lit(hi))
+        value = F.when(good, num.cast(dtype))
     elif isinstance(dtype, T.BooleanType):
         good = t == "BOOLEAN"
         value = F.when(good, F.try_variant_get(m, "$", "boolean"))
     elif isinstance(dtype, T.DoubleType):
-        dv = F.try_variant_get(m, "$", "double")
-        good = numeric & dv.isNotNull()
-        value = F.when(good, dv)
+        good = numeric & num.isNotNull()
+        value = F.when(good, num)
     else:
         raise ValueError(f"unsupported type {dtype}")
     ok = nullish | F.coalesce(good, F.lit(False))

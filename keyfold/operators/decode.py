@@ -35,15 +35,24 @@ def _member_stage(prefix: str, obj: str, spec: EntitySpec) -> list[Column]:
 
 
 def _type_stage(prefix: str, spec: EntitySpec) -> list[Column]:
-    """The JSON type of each image field, ``<prefix>t_<field>``."""
-    return [J.json_type(F.col(f"{prefix}{f.name}")).alias(f"{prefix}t_{f.name}") for f in spec.fields]
+    """The JSON type (``<prefix>t_<field>``) and, for numeric fields, the wide
+    number (``<prefix>n_<field>``) of each image field."""
+    cols = []
+    for f in spec.fields:
+        m = F.col(f"{prefix}{f.name}")
+        cols.append(J.json_type(m).alias(f"{prefix}t_{f.name}"))
+        num = J.parsed_number(m, f.dtype)
+        if num is not None:
+            cols.append(num.alias(f"{prefix}n_{f.name}"))
+    return cols
 
 
 def _value_stage(prefix: str, spec: EntitySpec) -> tuple[list[Column], Column]:
     """Typed values of one image and the flag that all its fields are valid."""
     cols, all_ok = [], F.lit(True)
     for f in spec.fields:
-        value, ok = J.checked_value(F.col(f"{prefix}{f.name}"), F.col(f"{prefix}t_{f.name}"), f.dtype)
+        num = F.col(f"{prefix}n_{f.name}") if J.parsed_number(F.lit(None), f.dtype) is not None else None
+        value, ok = J.checked_value(F.col(f"{prefix}{f.name}"), F.col(f"{prefix}t_{f.name}"), f.dtype, num)
         if f.required:
             ok = ok & value.isNotNull()
         cols.append(value.alias(f"{prefix}{f.name}"))
@@ -79,27 +88,27 @@ def decode_records(raw: DataFrame, spec: EntitySpec, any_op: bool = False) -> Da
     s4 = s3.select(
         *keep, "_utf8", "_one_object", "_opv", "_bv", "_av",
         J.json_type(F.col("_opv")).alias("_opt"),
-        J.json_type(F.col("_bv")).alias("_bt"),
-        J.json_type(F.col("_av")).alias("_at"),
+        J.is_object(F.col("_bv")).alias("_b_present"),
+        J.is_object(F.col("_av")).alias("_a_present"),
+        J.is_null_or_absent(F.col("_bv")).alias("_b_none"),
+        J.is_null_or_absent(F.col("_av")).alias("_a_none"),
         *_member_stage("_b_", "_bv", spec), *_member_stage("_a_", "_av", spec),
     )
     fields_b = [f"_b_{n}" for n in spec.field_names]
     fields_a = [f"_a_{n}" for n in spec.field_names]
     s5 = s4.select(
-        *keep, "_utf8", "_one_object", "_opv", "_opt", "_bt", "_at", *fields_b, *fields_a,
+        *keep, "_utf8", "_one_object", "_opv", "_opt",
+        "_b_present", "_a_present", "_b_none", "_a_none", *fields_b, *fields_a,
         *_type_stage("_b_", spec), *_type_stage("_a_", spec))
     b_cols, b_ok = _value_stage("_b_", spec)
     a_cols, a_ok = _value_stage("_a_", spec)
 
-    def shape(t: str) -> Column:
-        return F.col(t).isNull() | (F.col(t) == "VOID") | F.col(t).startswith("OBJECT")
-
     s6 = s5.select(
         *keep, "_utf8", "_one_object",
         F.when(F.col("_opt") == "STRING", F.try_variant_get(F.col("_opv"), "$", "string")).alias("op"),
-        shape("_bt").alias("_b_shape"), shape("_at").alias("_a_shape"),
-        F.coalesce(F.col("_bt").startswith("OBJECT"), F.lit(False)).alias("_b_present"),
-        F.coalesce(F.col("_at").startswith("OBJECT"), F.lit(False)).alias("_a_present"),
+        (F.col("_b_none") | F.col("_b_present")).alias("_b_shape"),
+        (F.col("_a_none") | F.col("_a_present")).alias("_a_shape"),
+        "_b_present", "_a_present",
         b_ok.alias("_b_ok"), a_ok.alias("_a_ok"),
         *b_cols, *a_cols,
     )

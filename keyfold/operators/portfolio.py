@@ -136,3 +136,19 @@ def join_snapshots(left: DataFrame, right: DataFrame, on: str = KEY) -> DataFram
     """Inner equi-join of two keyed snapshots; both are hash-partitioned on the
     key by their own aggregation, so the join adds no shuffle."""
     return left.join(right, on=on, how="inner")
+
+
+def changelog_envelopes(steps: DataFrame) -> DataFrame:
+    """The upsert changelog as change events: +I gives (null, row, c), +U gives
+    (previous emitted row, row, u), -D gives (row, null, d)."""
+    b, a = F.col("_before"), F.col("_after")
+    same = F.lit(True)
+    for n in OUT_NAMES:
+        same = same & b[n].eqNullSafe(a[n])
+    op = (F.when(b.isNull() & a.isNotNull(), F.lit("c"))
+          .when(b.isNotNull() & a.isNotNull() & ~same, F.lit("u"))
+          .when(b.isNotNull() & a.isNull(), F.lit("d")))
+    out = steps.select(KEY, *POSITION, op.alias("op"),
+                       F.when(op == "c", F.lit(None)).otherwise(b).alias("before"),
+                       F.when(op == "d", F.lit(None)).otherwise(a).alias("after"))
+    return out.filter(F.col("op").isNotNull())

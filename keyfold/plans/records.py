@@ -23,11 +23,11 @@ def ingest(spark: SparkSession, data_dir: str, spec: EntitySpec, out: str) -> tu
     kept and rejected (the quarantine).  Returns the two parts read back, one
     row per distinct record each."""
     dec = D.decode_records(I.raw(spark, data_dir, spec.topic), spec)
-    dec.withColumn("_kept", F.col("reason").isNull()).write.mode("overwrite") \
-        .partitionBy("_kept").parquet(out)
+    status = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    dec.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
     stored = spark.read.parquet(out)
-    kept = stored.filter(F.col("_kept")).drop("_kept")
-    rejected = stored.filter(~F.col("_kept")).drop("_kept")
+    kept = stored.filter(F.col("status") == "kept").drop("status")
+    rejected = stored.filter(F.col("status") == "rejected").drop("status")
     cols = [*D.POSITION, "op", "kind", *spec.field_names, *[f"old_{k}" for k in spec.key]]
     events = D.kept_events(kept, spec).select(*cols).dropDuplicates(D.RECORD_ID)
     return events, D.rejects(rejected)

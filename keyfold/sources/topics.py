@@ -34,6 +34,20 @@ DEFAULT_TOPIC_TABLES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a log that scans into fewer partitions than the cluster has
+    cores (a small file with one row group) before CPU-heavy decoding.
+
+    A large log already scans into many splits and is left alone, so this
+    adds no shuffle at scale.  Hashing on the record position keeps the
+    spread deterministic when a task is recomputed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "partition", "offset")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -53,7 +67,7 @@ class FileTopics:
         return table_path(self.data_dir, self.tables[topic])
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path(topic))
+        return spread(spark.read.schema(TOPIC_SCHEMA).parquet(self.path(topic)))
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(TOPIC_SCHEMA)
