@@ -36,9 +36,11 @@ def wrap_record(text: Column) -> Column:
 
 def is_single_value(wrapped: Column) -> Column:
     """True when the wrapped record held exactly one JSON value."""
-    return wrapped.isNotNull() & (
-        F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL)
-    ) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.coalesce(
+        wrapped.isNotNull()
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        F.lit(False))
 
 
 def json_type(v: Column) -> Column:
