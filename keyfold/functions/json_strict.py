@@ -63,20 +63,29 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
-def parsed_number(m: Column, dtype: T.DataType) -> Column | None:
-    """The member as a wide number, computed once per field before the checks
-    (decimal for integer types, double for doubles); None for other types."""
+def parsed_number(m: Column, t: Column, dtype: T.DataType) -> Column | None:
+    """The member as a number, computed once per field before the checks.
+
+    Integers take the cheap path for JSON integers (``bigint``) and a wide
+    decimal only for the rare other forms (``"123"``, ``7.0``, ``1e2``);
+    doubles take ``double``.  None for non-numeric types.
+    """
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return F.try_variant_get(m, "$", "decimal(38,9)")
+        return (F.when(t == "BIGINT", F.try_variant_get(m, "$", "bigint").cast("decimal(20,0)"))
+                .when((t == "STRING") | (t == "DOUBLE") | t.startswith("DECIMAL"),
+                      F.try_variant_get(m, "$", "decimal(38,9)")))
     if isinstance(dtype, T.DoubleType):
         return F.try_variant_get(m, "$", "double")
     return None
 
 
-def checked_value(m: Column, t: Column, dtype: T.DataType, num: Column | None = None
-                  ) -> tuple[Column, Column]:
-    """Return ``(value, ok)`` for a VARIANT member ``m`` of JSON type ``t``;
-    ``num`` is ``parsed_number(m, dtype)`` when already computed.
+def checked_value(m: Column, t: Column, dtype: T.DataType, num: Column | None = None,
+                  whole: Column | None = None) -> tuple[Column, Column]:
+    """Return ``(value, ok)`` for a VARIANT member ``m`` of JSON type ``t``.
+
+    ``whole`` (integers only) is the member as ``bigint`` when it is a JSON
+    integer; ``num`` is the member as a wide decimal for the other numeric
+    forms.  Both are computed from ``m`` when not given.
 
     ``value`` is the member as ``dtype`` and ``ok`` is true when the member is
     absent or null, or of an accepted JSON type and in range:
@@ -88,21 +97,27 @@ def checked_value(m: Column, t: Column, dtype: T.DataType, num: Column | None =
     """
     nullish = t.isNull() | (t == "VOID")
     numeric = (t == "STRING") | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-    if num is None:
-        num = parsed_number(m, dtype)
     if isinstance(dtype, T.StringType):
         good = t == "STRING"
         value = F.when(good, F.try_variant_get(m, "$", "string"))
     elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         lo, hi = INT_RANGES[dtype.simpleString()]
-        good = numeric & (num == F.floor(num)) & num.between(F.lit(lo), F.lit(hi))
-        value = F.when(good, num.cast(dtype))
+        if whole is None:
+            whole = F.when(t == "BIGINT", F.try_variant_get(m, "$", "bigint"))
+        if num is None:
+            num = F.when(numeric & (t != "BIGINT"), F.try_variant_get(m, "$", "decimal(38,9)"))
+        fast = whole.isNotNull() & whole.between(F.lit(lo), F.lit(hi))
+        slow = num.isNotNull() & (num == F.floor(num)) & num.between(F.lit(lo), F.lit(hi))
+        good = F.when(t == "BIGINT", fast).otherwise(numeric & slow)
+        value = F.when(t == "BIGINT", F.when(fast, whole.cast(dtype))).otherwise(
+            F.when(numeric & slow, num.cast(dtype)))
     elif isinstance(dtype, T.BooleanType):
         good = t == "BOOLEAN"
         value = F.when(good, F.try_variant_get(m, "$", "boolean"))
     elif isinstance(dtype, T.DoubleType):
-        good = numeric & num.isNotNull()
-        value = F.when(good, num)
+        dv = num if num is not None else F.try_variant_get(m, "$", "double")
+        good = numeric & dv.isNotNull()
+        value = F.when(good, dv)
     else:
         raise ValueError(f"unsupported type {dtype}")
     ok = nullish | F.coalesce(good, F.lit(False))

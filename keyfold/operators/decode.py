@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.functions import json_strict as J
 from keyfold.functions.kinds import ALLOWED_OPS, kind_of
@@ -29,30 +30,48 @@ RECORD_ID = ["topic", "partition", "offset"]
 POSITION = ["timestamp", "topic", "partition", "offset"]
 
 
-def _member_stage(prefix: str, obj: str, spec: EntitySpec) -> list[Column]:
-    """Each image field as a VARIANT column ``<prefix><field>``."""
-    return [J.member(F.col(obj), f.name).alias(f"{prefix}{f.name}") for f in spec.fields]
+def _image_type(spec: EntitySpec) -> str:
+    """A struct of VARIANT fields, one per image field: casting an image to it
+    picks every field at once (names case-sensitive, extra fields ignored)
+    and fails (null) when the image is not a JSON object."""
+    return "struct<" + ", ".join(f"`{n}`: variant" for n in spec.field_names) + ">"
 
 
-def _type_stage(prefix: str, spec: EntitySpec) -> list[Column]:
-    """The JSON type (``<prefix>t_<field>``) and, for numeric fields, the wide
-    number (``<prefix>n_<field>``) of each image field."""
+ENVELOPE_TYPE = "struct<op: variant, before: variant, after: variant>"
+
+
+def _type_stage(img: str, prefix: str, spec: EntitySpec) -> list[Column]:
+    """The JSON type of each image field, ``<prefix>t_<field>``."""
+    return [J.json_type(F.col(img)[f.name]).alias(f"{prefix}t_{f.name}") for f in spec.fields]
+
+
+def _number_stage(img: str, prefix: str, spec: EntitySpec) -> list[Column]:
+    """For integer fields: ``<prefix>w_<field>`` (a JSON integer as bigint)
+    and ``<prefix>n_<field>`` (the other numeric forms as a wide decimal)."""
     cols = []
     for f in spec.fields:
-        m = F.col(f"{prefix}{f.name}")
-        cols.append(J.json_type(m).alias(f"{prefix}t_{f.name}"))
-        num = J.parsed_number(m, f.dtype)
-        if num is not None:
-            cols.append(num.alias(f"{prefix}n_{f.name}"))
+        if isinstance(f.dtype, (T.IntegerType, T.LongType, T.ShortType)):
+            m, t = F.col(img)[f.name], F.col(f"{prefix}t_{f.name}")
+            numeric_other = (t == "STRING") | (t == "DOUBLE") | t.startswith("DECIMAL")
+            # A JSON integer's text parses straight to bigint; this avoids
+            # the per-row cast that extracting small variant integers costs.
+            cols.append(F.when(t == "BIGINT", F.to_json(m).try_cast("bigint"))
+                        .alias(f"{prefix}w_{f.name}"))
+            cols.append(F.when(numeric_other, F.try_variant_get(m, "$", "decimal(38,9)"))
+                        .alias(f"{prefix}n_{f.name}"))
     return cols
 
 
-def _value_stage(prefix: str, spec: EntitySpec) -> tuple[list[Column], Column]:
+def _value_stage(img: str, prefix: str, spec: EntitySpec) -> tuple[list[Column], Column]:
     """Typed values of one image and the flag that all its fields are valid."""
     cols, all_ok = [], F.lit(True)
     for f in spec.fields:
-        num = F.col(f"{prefix}n_{f.name}") if J.parsed_number(F.lit(None), f.dtype) is not None else None
-        value, ok = J.checked_value(F.col(f"{prefix}{f.name}"), F.col(f"{prefix}t_{f.name}"), f.dtype, num)
+        m, t = F.col(img)[f.name], F.col(f"{prefix}t_{f.name}")
+        if isinstance(f.dtype, (T.IntegerType, T.LongType, T.ShortType)):
+            value, ok = J.checked_value(m, t, f.dtype, num=F.col(f"{prefix}n_{f.name}"),
+                                        whole=F.col(f"{prefix}w_{f.name}"))
+        else:
+            value, ok = J.checked_value(m, t, f.dtype)
         if f.required:
             ok = ok & value.isNotNull()
         cols.append(value.alias(f"{prefix}{f.name}"))
@@ -70,45 +89,42 @@ def decode_records(raw: DataFrame, spec: EntitySpec, any_op: bool = False) -> Da
     With ``any_op`` any JSON string is accepted as ``op`` (its kind is then
     null for unknown codes); only a missing or non-string ``op`` is rejected.
 
-    The checks run in small projection stages so that each VARIANT lookup is
+    The record is parsed once into a VARIANT; casts to structs of VARIANT
+    fields pick the envelope members and the image fields in one step each.
+    The checks run in small projection stages so that each lookup is
     computed once and the generated code stays compact.
     """
     keep = [*POSITION, "key", "value"]
     text = F.col("value").cast("string")
     s1 = raw.select(*keep, F.is_valid_utf8(text).alias("_utf8"), J.wrap_record(text).alias("_w"))
-    s2 = s1.select(*keep, "_utf8", "_w",
-                   F.try_variant_get(F.col("_w"), "$[0]", "variant").alias("_obj"))
+    s2 = s1.select(
+        *keep, "_utf8",
+        J.is_single_value(F.col("_w")).alias("_single"),
+        F.try_variant_get(F.col("_w"), "$[0]", ENVELOPE_TYPE).alias("_e"))
+    image_type = _image_type(spec)
     s3 = s2.select(
         *keep, "_utf8",
-        (J.is_single_value(F.col("_w")) & J.is_object(F.col("_obj"))).alias("_one_object"),
-        J.member(F.col("_obj"), "op").alias("_opv"),
-        J.member(F.col("_obj"), "before").alias("_bv"),
-        J.member(F.col("_obj"), "after").alias("_av"),
-    )
-    s4 = s3.select(
-        *keep, "_utf8", "_one_object", "_opv", "_bv", "_av",
-        J.json_type(F.col("_opv")).alias("_opt"),
-        J.is_object(F.col("_bv")).alias("_b_present"),
-        J.is_object(F.col("_av")).alias("_a_present"),
-        J.is_null_or_absent(F.col("_bv")).alias("_b_none"),
-        J.is_null_or_absent(F.col("_av")).alias("_a_none"),
-        *_member_stage("_b_", "_bv", spec), *_member_stage("_a_", "_av", spec),
+        (F.col("_single") & F.col("_e").isNotNull()).alias("_one_object"),
+        F.col("_e.op").alias("_opv"),
+        J.json_type(F.col("_e.op")).alias("_opt"),
+        J.is_null_or_absent(F.col("_e.before")).alias("_b_none"),
+        J.is_null_or_absent(F.col("_e.after")).alias("_a_none"),
+        F.try_variant_get(F.col("_e.before"), "$", image_type).alias("_bi"),
+        F.try_variant_get(F.col("_e.after"), "$", image_type).alias("_ai"),
     )
-    fields_b = [f"_b_{n}" for n in spec.field_names]
-    fields_a = [f"_a_{n}" for n in spec.field_names]
-    s5 = s4.select(
-        *keep, "_utf8", "_one_object", "_opv", "_opt",
-        "_b_present", "_a_present", "_b_none", "_a_none", *fields_b, *fields_a,
-        *_type_stage("_b_", spec), *_type_stage("_a_", spec))
-    b_cols, b_ok = _value_stage("_b_", spec)
-    a_cols, a_ok = _value_stage("_a_", spec)
-
+    base = [*keep, "_utf8", "_one_object", "_opv", "_opt", "_b_none", "_a_none", "_bi", "_ai"]
+    s4 = s3.select(*base, *_type_stage("_bi", "_b_", spec), *_type_stage("_ai", "_a_", spec))
+    types = [f"{p}t_{n}" for p in ("_b_", "_a_") for n in spec.field_names]
+    s5 = s4.select(*base, *types, *_number_stage("_bi", "_b_", spec), *_number_stage("_ai", "_a_", spec))
+    b_cols, b_ok = _value_stage("_bi", "_b_", spec)
+    a_cols, a_ok = _value_stage("_ai", "_a_", spec)
     s6 = s5.select(
         *keep, "_utf8", "_one_object",
         F.when(F.col("_opt") == "STRING", F.try_variant_get(F.col("_opv"), "$", "string")).alias("op"),
-        (F.col("_b_none") | F.col("_b_present")).alias("_b_shape"),
-        (F.col("_a_none") | F.col("_a_present")).alias("_a_shape"),
-        "_b_present", "_a_present",
+        F.col("_bi").isNotNull().alias("_b_present"),
+        F.col("_ai").isNotNull().alias("_a_present"),
+        (F.col("_b_none") | F.col("_bi").isNotNull()).alias("_b_shape"),
+        (F.col("_a_none") | F.col("_ai").isNotNull()).alias("_a_shape"),
         b_ok.alias("_b_ok"), a_ok.alias("_a_ok"),
         *b_cols, *a_cols,
     )

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.session import run_dir
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -55,6 +57,7 @@ def running(
     inclusive: bool,
     bucket: Column,
     drop_copies: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add running folds per key.
 
@@ -64,9 +67,17 @@ def running(
     ``order`` (a time bucket of the leading timestamp).  With ``drop_copies``
     rows whose ``order`` equals the previous row's (redelivered copies) are
     dropped from the result.
+
+    The input feeds two branches (the rows and the bucket summaries).  With
+    ``materialize`` it is written once as a Parquet table in the shared work
+    folder and read back, so an expensive upstream (JSON decoding) runs once.
     """
     kb = [*keys, "_bucket"]
     data = df.withColumn("_bucket", bucket)
+    if materialize:
+        path = run_dir(data.sparkSession, "scan-input")
+        data.write.parquet(path)
+        data = data.sparkSession.read.parquet(path)
     end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     w_all = Window.partitionBy(*kb).orderBy(*order).rowsBetween(
