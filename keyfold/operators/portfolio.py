@@ -68,11 +68,30 @@ def slot_state(merged: DataFrame, slots: dict[str, EntitySpec]) -> DataFrame:
     pos = F.struct(*POSITION)
     agg = merged.groupBy(KEY).agg(*[
         F.max_by(F.col(s), F.when(F.col(s).isNotNull(), pos)).alias(s) for s in slots])
-    return agg.select(KEY, *[
+    return slot_state_rows(agg, slots)
+
+
+def slot_state_rows(latest: DataFrame, slots: dict[str, EntitySpec]) -> DataFrame:
+    """Turn each slot's latest touch into its current row (null if deleted)."""
+    return latest.select(KEY, *[
         F.when(_live(F.col(s)), F.struct(*[F.col(f"{s}.{p}").alias(p) for p in spec.payload_names]))
         .alias(s) for s, spec in slots.items()])
 
 
+def portfolio_of_state(state: DataFrame) -> DataFrame:
+    """The joined row of each key of a slot state, with ``_live`` telling
+    whether the key is complete (an incomplete key must leave the table)."""
+    complete = F.lit(True)
+    slots = [c for c in state.columns if c != KEY]
+    for s in slots:
+        complete = complete & F.col(s).isNotNull()
+    values = [F.col(KEY)]
+    for name, dtype in PORTFOLIO_COLUMNS[1:]:
+        slot, fld = PORTFOLIO_SOURCE[name]
+        values.append(F.col(slot)[fld].cast(dtype).alias(name))
+    return state.select(*values, complete.alias("_live"))
+
+
 def key_completeness(state: DataFrame, slots: list[str]) -> DataFrame:
     has = [F.col(s).isNotNull().alias(f"has_{s}") for s in slots]
     complete = F.lit(True)

@@ -69,6 +69,37 @@ def upsert_keyed_table(spark: SparkSession, changes: DataFrame, path: str, key:
      .partitionBy("_bucket").parquet(f"{path}/data"))
 
 
+def replace_groups(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str,
+                   key: list[str], columns: list[str], batch_id: int,
+                   buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace every row of the keys in ``keys`` by ``rows`` (which may hold
+    several rows per key, or none).  A key left without rows keeps one
+    ``_live`` = false marker row, so its bucket is still rewritten; the
+    bucket rewrite is staged per batch id like ``upsert_keyed_table``."""
+    jvm_fs = spark._jvm.org.apache.hadoop.fs
+    hconf = spark._jsc.hadoopConfiguration()
+    stage = f"{path}/_staging/batch={batch_id}"
+    fs = jvm_fs.Path(stage).getFileSystem(hconf)
+    if not fs.exists(jvm_fs.Path(f"{stage}/_SUCCESS")):
+        live = rows.select(*columns, F.lit(True).alias("_live"))
+        marker_cols = [F.col(c) if c in key else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                       for c in columns]
+        markers = keys.select(*marker_cols, F.lit(False).alias("_live"))
+        new = live.unionByName(markers).withColumn("_bucket", hash_bucket(key, buckets))
+        if fs.exists(jvm_fs.Path(f"{path}/data")):
+            touched = new.select("_bucket").distinct()
+            cur = spark.read.parquet(f"{path}/data").join(touched, "_bucket", "left_semi")
+            kept = cur.join(keys.select(*key), key, "left_anti")
+            content = kept.select(*columns, "_live", "_bucket").unionByName(new)
+        else:
+            content = new
+        content.write.mode("overwrite").parquet(stage)
+    rows_staged = spark.read.parquet(stage)
+    (rows_staged.repartition("_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(f"{path}/data"))
+
+
 def read_keyed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
     """The live rows of a table kept by ``upsert_keyed_table`` (None if empty)."""
     jvm_fs = spark._jvm.org.apache.hadoop.fs

@@ -70,10 +70,19 @@ class FileTopics:
         return spread(spark.read.schema(TOPIC_SCHEMA).parquet(self.path(topic)))
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a stream.  A topic stored as a folder streams every
+        file that lands in it; a single file streams from its folder with a
+        name filter (the file source watches folders, not files)."""
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path(topic))
+        path = self.path(topic)
+        jvm_fs = spark._jvm.org.apache.hadoop.fs
+        p = jvm_fs.Path(path)
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(p) and fs.getFileStatus(p).isFile():
+            return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+        return reader.parquet(path)
 
 
 @dataclass

@@ -1,0 +1,138 @@
+"""Ordered per-key fold for change streams (``applyInPandasWithState``).
+
+A stream cannot use ``row_number`` or ``lag``, and the per-event outputs
+(history, upsert changelog, normalized input changelogs) depend on the order
+of a key's events.  The merged, slot-tagged touches are grouped by key; for
+every key in a micro-batch the fold sorts the key's new events by position,
+applies them to the stored slots and emits the rows each event causes.
+
+State per key is one JSON string: each slot's current payload with the
+position that set it, and the last emitted portfolio row.  A touch at or
+before its slot's stored position (a redelivered copy, or a record that
+arrives late) does not change the slot and emits nothing, so late data never
+brings back an older value.  Payloads cross into Python as JSON strings,
+which keeps 64-bit integers exact.
+
+Outputs are rows ``sink, clientId, kind, topic, partition, offset, ts_us,
+row, prev`` where ``row`` / ``prev`` are JSON objects; ``sink`` is
+``changelog``, ``history`` or ``input:<slot>``.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from keyfold.operators.decode import POSITION
+from keyfold.spec import PORTFOLIO_COLUMNS, PORTFOLIO_SOURCE, EntitySpec
+
+OUTPUT_SCHEMA = ("sink string, clientId int, kind string, topic string, partition int, "
+                 "offset bigint, ts_us bigint, row string, prev string")
+STATE_SCHEMA = "state string"
+
+
+def fold_input(touched: dict[str, tuple[DataFrame, EntitySpec]]) -> DataFrame:
+    """Merge per-input touches into fold events: key, position, slot, delete
+    flag and the payload as a JSON string."""
+    parts = []
+    for slot, (df, spec) in touched.items():
+        parts.append(df.select(
+            "clientId", F.unix_micros("timestamp").alias("ts_us"), "topic", "partition", "offset",
+            F.lit(slot).alias("slot"), F.col("_del").alias("deleted"),
+            F.to_json(F.struct(*spec.payload_names), {"ignoreNullFields": "false"}).alias("payload")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def make_fold(slots: list[str], outputs: set[str]):
+    """The state function for ``applyInPandasWithState``.
+
+    ``outputs``: any of ``changelog`` (upsert changelog of the joined row),
+    ``history`` (joined row after every event that leaves the key complete)
+    and ``input`` (normalized changelog of each slot's own table).
+    """
+    columns = [n for n, _t in PORTFOLIO_COLUMNS]
+    sources = dict(PORTFOLIO_SOURCE)
+    joined = ("changelog" in outputs) or ("history" in outputs)
+
+    def portfolio(key, payloads):
+        if any(payloads.get(s) is None for s in slots):
+            return None
+        parsed = {s: json.loads(payloads[s]) for s in slots}
+        row = {"clientId": int(key)}
+        for c in columns[1:]:
+            slot, fld = sources[c]
+            row[c] = parsed[slot][fld]
+        return json.dumps(row, separators=(",", ":"), ensure_ascii=False)
+
+    def fold(key, frames, state):
+        import pandas as pd
+
+        key = key[0]
+        st = json.loads(state.get[0]) if state.exists else {"slots": {}, "emitted": None}
+        pdf = pd.concat(list(frames), ignore_index=True)
+        pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset"], kind="mergesort")
+        out = []
+        for ev in pdf.itertuples(index=False):
+            pos = [int(ev.ts_us), ev.topic, int(ev.partition), int(ev.offset)]
+            cur = st["slots"].get(ev.slot)
+            if cur is not None and pos <= cur[1]:
+                continue
+            new = None if bool(ev.deleted) else ev.payload
+            old = cur[0] if cur is not None else None
+            st["slots"][ev.slot] = [new, pos]
+            rec = (ev.topic, int(ev.partition), int(ev.offset), int(ev.ts_us))
+            if "input" in outputs:
+                sink = f"input:{ev.slot}"
+                if old is None and new is not None:
+                    out.append((sink, key, "+I", *rec, new, None))
+                elif old is not None and new is not None and old != new:
+                    out.append((sink, key, "-U", *rec, old, None))
+                    out.append((sink, key, "+U", *rec, new, old))
+                elif old is not None and new is None:
+                    out.append((sink, key, "-D", *rec, old, None))
+            if joined:
+                row = portfolio(key, {s: (v[0] if v else None) for s, v in st["slots"].items()})
+                if "history" in outputs and row is not None:
+                    out.append(("history", key, None, *rec, row, None))
+                last = st["emitted"]
+                if "changelog" in outputs:
+                    if last is None and row is not None:
+                        out.append(("changelog", key, "+I", *rec, row, None))
+                    elif last is not None and row is not None and last != row:
+                        out.append(("changelog", key, "+U", *rec, row, last))
+                    elif last is not None and row is None:
+                        out.append(("changelog", key, "-D", *rec, last, last))
+                st["emitted"] = row
+        state.update((json.dumps(st),))
+        cols = ["sink", "clientId", "kind", "topic", "partition", "offset", "ts_us", "row", "prev"]
+        yield pd.DataFrame(out, columns=cols).astype(
+            {"clientId": "int32", "partition": "int32", "offset": "int64", "ts_us": "int64"})
+
+    return fold
+
+
+def fold_stream(events: DataFrame, slots: list[str], outputs: set[str]) -> DataFrame:
+    """Group fold events by key and run the ordered fold on each key."""
+    return events.groupBy("clientId").applyInPandasWithState(
+        make_fold(slots, outputs), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def parse_rows(rows: DataFrame, sink: str, row_type: str, with_kind: bool = True) -> DataFrame:
+    """Typed rows of one sink of the fold output."""
+    sel = rows.filter(F.col("sink") == sink).withColumn("_r", F.from_json("row", row_type))
+    fields = [f.strip().split(" ")[0] for f in row_type.split(",")]
+    cols = [F.col(f"_r.{f}").alias(f) for f in fields if f != "clientId"]
+    return sel.select(
+        "clientId", *cols, *(["kind"] if with_kind else []),
+        "topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"))
+
+
+PORTFOLIO_DDL = ", ".join(f"{n} {t.simpleString()}" for n, t in PORTFOLIO_COLUMNS)
+POSITION_COLUMNS = POSITION
