@@ -17,6 +17,32 @@ from keyfold.spec import CLIENTS, COMPANIES, PAYMENTS, PORTFOLIO_INPUTS, EntityS
 
 TOPICS = [spec.topic for _slot, spec in PORTFOLIO_INPUTS]
 
+# Reference SQL (DuckDB dialect, the three logs registered as views under
+# their table names) for the record-level jobs that plain SQL states exactly.
+ALL_RECORDS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM client_log
+UNION ALL SELECT topic, "partition", "offset", "timestamp", key, value FROM company_log
+UNION ALL SELECT topic, "partition", "offset", "timestamp", key, value FROM payment_log
+"""
+
+REDELIVERY_DEDUP_SQL = f"""
+SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp",
+       any_value(key) AS key, any_value(value) AS value, count(*) AS copies
+FROM ({ALL_RECORDS_SQL}) r
+GROUP BY topic, "partition", "offset"
+"""
+
+TOPIC_COMPACTION_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM ({ALL_RECORDS_SQL}) a WHERE key IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+  FROM r
+)
+SELECT topic, "partition", "offset", "timestamp", key, value
+FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
 
 def ingest(spark: SparkSession, data_dir: str, spec: EntitySpec, out: str) -> tuple[DataFrame, DataFrame]:
     """Decode a topic once and store every record under ``out``, split into
