@@ -1,4 +1,4 @@
-"""Strict JSON checks as Spark Column expressions.
+"""Strict JSON checks as Spark SQL expressions.
 
 Spark's ``from_json`` is lenient: it accepts trailing text, coerces numbers
 into string fields and returns partial rows.  Change events must be rejected
@@ -10,12 +10,13 @@ UDF), so it runs in whole-stage code generation.
 it.  To see trailing text, the record is wrapped as ``[<record>, SENTINEL]``:
 the record is exactly one JSON value only when the wrapper parses into a
 two-element array whose second element is the sentinel.
+
+The helpers return SQL expression text: the decoder assembles one query from
+them, which Spark analyses once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Second element of the wrapper array; it cannot be produced by a record that
@@ -28,103 +29,90 @@ INT_RANGES = {
     "bigint": (-(2**63), 2**63 - 1),
 }
 
+INTEGER_TYPES = (T.IntegerType, T.LongType, T.ShortType)
+
 
-def wrap_record(text: Column) -> Column:
+def wrap_record(text: str) -> str:
     """Parse ``[text, SENTINEL]`` into a VARIANT; null when it is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]')))
+    return f"""try_parse_json(concat('[', {text}, ',"{SENTINEL}"]'))"""
 
 
-def is_single_value(wrapped: Column) -> Column:
+def is_single_value(wrapped: str) -> str:
     """True when the wrapped record held exactly one JSON value."""
-    return F.coalesce(
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
-        F.lit(False))
+    return (f"coalesce({wrapped} IS NOT NULL"
+            f" AND try_variant_get({wrapped}, '$[1]', 'string') = '{SENTINEL}'"
+            f" AND try_variant_get({wrapped}, '$[2]') IS NULL, false)")
 
 
-def json_type(v: Column) -> Column:
+def json_type(v: str) -> str:
     """Type name of a VARIANT value: OBJECT<..>, ARRAY<..>, STRING, BIGINT,
-    DECIMAL(p,s), DOUBLE, BOOLEAN or VOID (JSON null); SQL null when absent."""
-    return F.schema_of_variant(v)
+    DECIMAL(p,s), DOUBLE, BOOLEAN or VOID (JSON null); NULL when absent."""
+    return f"schema_of_variant({v})"
 
 
-def is_object(v: Column) -> Column:
-    """True for a JSON object (cast to an empty struct succeeds only for objects)."""
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+def is_null_or_absent(v: str) -> str:
+    return f"({v} IS NULL OR coalesce(is_variant_null({v}), false))"
 
 
-def is_null_or_absent(v: Column) -> Column:
-    return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
+def struct_of_variants(names: list[str]) -> str:
+    """A struct type of VARIANT fields: casting an object to it picks every
+    field at once (names case-sensitive, extra fields ignored) and yields
+    NULL when the value is not a JSON object."""
+    return "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
 
 
-def member(v: Column, name: str) -> Column:
-    """Member ``name`` of a VARIANT object (case-sensitive), or SQL null."""
-    return F.try_variant_get(v, f"$['{name}']", "variant")
+def numeric_type(t: str) -> str:
+    return f"({t} IN ('STRING', 'BIGINT', 'DOUBLE') OR startswith({t}, 'DECIMAL'))"
 
 
-def parsed_number(m: Column, t: Column, dtype: T.DataType) -> Column | None:
-    """The member as a number, computed once per field before the checks.
+def whole_number(m: str, t: str) -> str:
+    """A JSON integer as bigint.  Its JSON text casts straight to bigint,
+    which is cheaper than extracting small variant integers."""
+    return f"CASE WHEN {t} = 'BIGINT' THEN try_cast(to_json({m}) AS BIGINT) END"
 
-    Integers take the cheap path for JSON integers (``bigint``) and a wide
-    decimal only for the rare other forms (``"123"``, ``7.0``, ``1e2``);
-    doubles take ``double``.  None for non-numeric types.
-    """
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return (F.when(t == "BIGINT", F.try_variant_get(m, "$", "bigint").cast("decimal(20,0)"))
-                .when((t == "STRING") | (t == "DOUBLE") | t.startswith("DECIMAL"),
-                      F.try_variant_get(m, "$", "decimal(38,9)")))
-    if isinstance(dtype, T.DoubleType):
-        return F.try_variant_get(m, "$", "double")
-    return None
 
+def wide_number(m: str, t: str) -> str:
+    """The other numeric forms (``"123"``, ``7.0``, ``1e2``) as a wide decimal."""
+    return (f"CASE WHEN {t} IN ('STRING', 'DOUBLE') OR startswith({t}, 'DECIMAL') "
+            f"THEN try_variant_get({m}, '$', 'decimal(38,9)') END")
 
-def checked_value(m: Column, t: Column, dtype: T.DataType, num: Column | None = None,
-                  whole: Column | None = None) -> tuple[Column, Column]:
-    """Return ``(value, ok)`` for a VARIANT member ``m`` of JSON type ``t``.
 
-    ``whole`` (integers only) is the member as ``bigint`` when it is a JSON
-    integer; ``num`` is the member as a wide decimal for the other numeric
-    forms.  Both are computed from ``m`` when not given.
+def checked_value(m: str, t: str, dtype: T.DataType, whole: str | None = None,
+                  wide: str | None = None) -> tuple[str, str]:
+    """Return ``(value, ok)`` SQL for a VARIANT member ``m`` of JSON type ``t``.
 
     ``value`` is the member as ``dtype`` and ``ok`` is true when the member is
     absent or null, or of an accepted JSON type and in range:
 
     * strings take JSON strings only;
     * integers take a JSON number, or a numeric string, whose value is
-      integral and fits the type;
+      integral and fits the type (``whole`` / ``wide`` are the precomputed
+      ``whole_number`` / ``wide_number`` of the member);
     * booleans take JSON booleans; doubles take numbers or numeric strings.
     """
-    nullish = t.isNull() | (t == "VOID")
-    numeric = (t == "STRING") | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+    nullish = f"({t} IS NULL OR {t} = 'VOID')"
     if isinstance(dtype, T.StringType):
-        good = t == "STRING"
-        value = F.when(good, F.try_variant_get(m, "$", "string"))
-    elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        good = f"({t} = 'STRING')"
+        value = f"CASE WHEN {good} THEN try_variant_get({m}, '$', 'string') END"
+    elif isinstance(dtype, INTEGER_TYPES):
         lo, hi = INT_RANGES[dtype.simpleString()]
-        if whole is None:
-            whole = F.when(t == "BIGINT", F.try_variant_get(m, "$", "bigint"))
-        if num is None:
-            num = F.when(numeric & (t != "BIGINT"), F.try_variant_get(m, "$", "decimal(38,9)"))
-        fast = whole.isNotNull() & whole.between(F.lit(lo), F.lit(hi))
-        slow = num.isNotNull() & (num == F.floor(num)) & num.between(F.lit(lo), F.lit(hi))
-        good = F.when(t == "BIGINT", fast).otherwise(numeric & slow)
-        value = F.when(t == "BIGINT", F.when(fast, whole.cast(dtype))).otherwise(
-            F.when(numeric & slow, num.cast(dtype)))
+        sql_type = dtype.simpleString()
+        whole = whole or whole_number(m, t)
+        wide = wide or wide_number(m, t)
+        fast = f"({whole} IS NOT NULL AND {whole} BETWEEN {lo} AND {hi})"
+        slow = (f"({numeric_type(t)} AND {wide} IS NOT NULL AND {wide} = floor({wide})"
+                f" AND {wide} BETWEEN {lo} AND {hi})")
+        good = f"(CASE WHEN {t} = 'BIGINT' THEN {fast} ELSE {slow} END)"
+        value = (f"CASE WHEN {t} = 'BIGINT' THEN CASE WHEN {fast} THEN CAST({whole} AS {sql_type}) END "
+                 f"WHEN {slow} THEN CAST({wide} AS {sql_type}) END")
     elif isinstance(dtype, T.BooleanType):
-        good = t == "BOOLEAN"
-        value = F.when(good, F.try_variant_get(m, "$", "boolean"))
+        good = f"({t} = 'BOOLEAN')"
+        value = f"CASE WHEN {good} THEN try_variant_get({m}, '$', 'boolean') END"
     elif isinstance(dtype, T.DoubleType):
-        dv = num if num is not None else F.try_variant_get(m, "$", "double")
-        good = numeric & dv.isNotNull()
-        value = F.when(good, dv)
+        dv = f"try_variant_get({m}, '$', 'double')"
+        good = f"({numeric_type(t)} AND {dv} IS NOT NULL)"
+        value = f"CASE WHEN {good} THEN {dv} END"
     else:
         raise ValueError(f"unsupported type {dtype}")
-    ok = nullish | F.coalesce(good, F.lit(False))
+    ok = f"({nullish} OR coalesce({good}, false))"
     return value, ok
-
-
-def typed_member(v: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
-    """``checked_value`` of member ``name`` of the VARIANT object ``v``."""
-    m = member(v, name)
-    return checked_value(m, json_type(m), dtype)

@@ -31,3 +31,9 @@ def op_of(kind: Column) -> Column:
     return (F.when(kind == INSERT, F.lit("c"))
             .when(kind == UPDATE_AFTER, F.lit("u"))
             .when(kind == DELETE, F.lit("d")))
+
+
+def kind_sql(op: str) -> str:
+    """SQL form of ``kind_of``."""
+    cases = " ".join(f"WHEN '{code}' THEN '{kind}'" for code, kind in OP_TO_KIND.items())
+    return f"CASE {op} {cases} END"

@@ -17,10 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyfold.functions import json_strict as J
-from keyfold.functions.kinds import ALLOWED_OPS, kind_of
+from keyfold.functions.kinds import kind_of, kind_sql
 from keyfold.spec import EntitySpec
 
 # Reject reasons, in order of precedence.
@@ -30,53 +29,99 @@ RECORD_ID = ["topic", "partition", "offset"]
 POSITION = ["timestamp", "topic", "partition", "offset"]
 
 
-def _image_type(spec: EntitySpec) -> str:
-    """A struct of VARIANT fields, one per image field: casting an image to it
-    picks every field at once (names case-sensitive, extra fields ignored)
-    and fails (null) when the image is not a JSON object."""
-    return "struct<" + ", ".join(f"`{n}`: variant" for n in spec.field_names) + ">"
+ENVELOPE_TYPE = "struct<op: variant, before: variant, after: variant>"
 
+_KEEP = "`timestamp`, topic, `partition`, `offset`, key, value"
 
-ENVELOPE_TYPE = "struct<op: variant, before: variant, after: variant>"
+
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
-def _type_stage(img: str, prefix: str, spec: EntitySpec) -> list[Column]:
-    """The JSON type of each image field, ``<prefix>t_<field>``."""
-    return [J.json_type(F.col(img)[f.name]).alias(f"{prefix}t_{f.name}") for f in spec.fields]
-
-
-def _number_stage(img: str, prefix: str, spec: EntitySpec) -> list[Column]:
-    """For integer fields: ``<prefix>w_<field>`` (a JSON integer as bigint)
-    and ``<prefix>n_<field>`` (the other numeric forms as a wide decimal)."""
-    cols = []
-    for f in spec.fields:
-        if isinstance(f.dtype, (T.IntegerType, T.LongType, T.ShortType)):
-            m, t = F.col(img)[f.name], F.col(f"{prefix}t_{f.name}")
-            numeric_other = (t == "STRING") | (t == "DOUBLE") | t.startswith("DECIMAL")
-            # A JSON integer's text parses straight to bigint; this avoids
-            # the per-row cast that extracting small variant integers costs.
-            cols.append(F.when(t == "BIGINT", F.to_json(m).try_cast("bigint"))
-                        .alias(f"{prefix}w_{f.name}"))
-            cols.append(F.when(numeric_other, F.try_variant_get(m, "$", "decimal(38,9)"))
-                        .alias(f"{prefix}n_{f.name}"))
-    return cols
-
-
-def _value_stage(img: str, prefix: str, spec: EntitySpec) -> tuple[list[Column], Column]:
-    """Typed values of one image and the flag that all its fields are valid."""
-    cols, all_ok = [], F.lit(True)
-    for f in spec.fields:
-        m, t = F.col(img)[f.name], F.col(f"{prefix}t_{f.name}")
-        if isinstance(f.dtype, (T.IntegerType, T.LongType, T.ShortType)):
-            value, ok = J.checked_value(m, t, f.dtype, num=F.col(f"{prefix}n_{f.name}"),
-                                        whole=F.col(f"{prefix}w_{f.name}"))
-        else:
-            value, ok = J.checked_value(m, t, f.dtype)
-        if f.required:
-            ok = ok & value.isNotNull()
-        cols.append(value.alias(f"{prefix}{f.name}"))
-        all_ok = all_ok & ok
-    return cols, all_ok
+def decode_sql(spec: EntitySpec, any_op: bool = False, source: str = "{raw}") -> str:
+    """The decode as one SQL query over ``source`` (a topic log).
+
+    The record is parsed once into a VARIANT; casts to structs of VARIANT
+    fields pick the envelope members and the image fields in one step each.
+    The checks run in small projection stages so that each lookup is
+    computed once and the generated code stays compact.
+    """
+    names = spec.field_names
+    image_type = J.struct_of_variants(names)
+    text = "CAST(value AS STRING)"
+
+    types, numbers, values, b_ok, a_ok = [], [], [], [], []
+    for side, img in (("b", "_bi"), ("a", "_ai")):
+        oks = []
+        for f in spec.fields:
+            m, t = f"{img}.{_q(f.name)}", _q(f"_{side}_t_{f.name}")
+            types.append(f"{J.json_type(m)} AS {t}")
+            whole = wide = None
+            if isinstance(f.dtype, J.INTEGER_TYPES):
+                whole, wide = _q(f"_{side}_w_{f.name}"), _q(f"_{side}_n_{f.name}")
+                numbers.append(f"{J.whole_number(m, t)} AS {whole}")
+                numbers.append(f"{J.wide_number(m, t)} AS {wide}")
+            value, ok = J.checked_value(m, t, f.dtype, whole, wide)
+            if f.required:
+                ok = f"({ok} AND ({value}) IS NOT NULL)"
+            values.append(f"{value} AS {_q(f'_{side}_{f.name}')}")
+            oks.append(ok)
+        (b_ok if side == "b" else a_ok).append(" AND ".join(oks))
+
+    op_ok = "op IS NOT NULL" if any_op else "op IN ('c', 'u', 'd', 'r')"
+    reason = f"""CASE
+        WHEN value IS NULL THEN 'null_value'
+        WHEN NOT _utf8 THEN 'bad_encoding'
+        WHEN NOT _one_object THEN 'bad_json'
+        WHEN NOT coalesce({op_ok}, false) THEN 'bad_op'
+        WHEN NOT (_b_shape AND _a_shape) THEN 'bad_image'
+        WHEN NOT (_b_present OR _a_present) THEN 'no_image'
+        WHEN NOT ((NOT _b_present OR _b_ok) AND (NOT _a_present OR _a_ok)) THEN 'bad_field'
+    END"""
+
+    def image(side: str) -> str:
+        fields = ", ".join(f"'{n}', {_q(f'_{side}_{n}')}" for n in names)
+        return f"CASE WHEN _{side}_present THEN named_struct({fields}) END"
+
+    return f"""
+WITH s1 AS (
+  SELECT {_KEEP}, is_valid_utf8({text}) AS _utf8, {J.wrap_record(text)} AS _w
+  FROM {source}
+), s2 AS (
+  SELECT {_KEEP}, _utf8, {J.is_single_value('_w')} AS _single,
+         try_variant_get(_w, '$[0]', '{ENVELOPE_TYPE}') AS _e
+  FROM s1
+), s3 AS (
+  SELECT {_KEEP}, _utf8, (_single AND _e IS NOT NULL) AS _one_object,
+         _e.op AS _opv, {J.json_type('_e.op')} AS _opt,
+         {J.is_null_or_absent('_e.before')} AS _b_none,
+         {J.is_null_or_absent('_e.after')} AS _a_none,
+         try_variant_get(_e.before, '$', '{image_type}') AS _bi,
+         try_variant_get(_e.after, '$', '{image_type}') AS _ai
+  FROM s2
+), s4 AS (
+  SELECT *, {", ".join(types)} FROM s3
+), s5 AS (
+  SELECT *{"".join(", " + n for n in numbers)} FROM s4
+), s6 AS (
+  SELECT {_KEEP}, _utf8, _one_object,
+         CASE WHEN _opt = 'STRING' THEN try_variant_get(_opv, '$', 'string') END AS op,
+         _bi IS NOT NULL AS _b_present, _ai IS NOT NULL AS _a_present,
+         (_b_none OR _bi IS NOT NULL) AS _b_shape, (_a_none OR _ai IS NOT NULL) AS _a_shape,
+         {b_ok[0]} AS _b_ok, {a_ok[0]} AS _a_ok,
+         {", ".join(values)}
+  FROM s5
+)
+SELECT inline(array(named_struct(
+  'timestamp', `timestamp`, 'topic', topic, 'partition', `partition`, 'offset', `offset`,
+  'key', key, 'value', value,
+  'reason', {reason},
+  'op', op,
+  'kind', {kind_sql('op')},
+  'before', {image('b')},
+  'after', {image('a')})))
+FROM s6
+"""
 
 
 def decode_records(raw: DataFrame, spec: EntitySpec, any_op: bool = False) -> DataFrame:
@@ -89,75 +134,12 @@ def decode_records(raw: DataFrame, spec: EntitySpec, any_op: bool = False) -> Da
     With ``any_op`` any JSON string is accepted as ``op`` (its kind is then
     null for unknown codes); only a missing or non-string ``op`` is rejected.
 
-    The record is parsed once into a VARIANT; casts to structs of VARIANT
-    fields pick the envelope members and the image fields in one step each.
-    The checks run in small projection stages so that each lookup is
-    computed once and the generated code stays compact.
+    The query is built as SQL text and analysed once.  Its result leaves
+    through a one-row ``inline``: a Generate node that later filters (on
+    ``reason``, ``kind``...) cannot be pushed through, so the checks are not
+    copied into every downstream predicate.
     """
-    keep = [*POSITION, "key", "value"]
-    text = F.col("value").cast("string")
-    s1 = raw.select(*keep, F.is_valid_utf8(text).alias("_utf8"), J.wrap_record(text).alias("_w"))
-    s2 = s1.select(
-        *keep, "_utf8",
-        J.is_single_value(F.col("_w")).alias("_single"),
-        F.try_variant_get(F.col("_w"), "$[0]", ENVELOPE_TYPE).alias("_e"))
-    image_type = _image_type(spec)
-    s3 = s2.select(
-        *keep, "_utf8",
-        (F.col("_single") & F.col("_e").isNotNull()).alias("_one_object"),
-        F.col("_e.op").alias("_opv"),
-        J.json_type(F.col("_e.op")).alias("_opt"),
-        J.is_null_or_absent(F.col("_e.before")).alias("_b_none"),
-        J.is_null_or_absent(F.col("_e.after")).alias("_a_none"),
-        F.try_variant_get(F.col("_e.before"), "$", image_type).alias("_bi"),
-        F.try_variant_get(F.col("_e.after"), "$", image_type).alias("_ai"),
-    )
-    base = [*keep, "_utf8", "_one_object", "_opv", "_opt", "_b_none", "_a_none", "_bi", "_ai"]
-    s4 = s3.select(*base, *_type_stage("_bi", "_b_", spec), *_type_stage("_ai", "_a_", spec))
-    types = [f"{p}t_{n}" for p in ("_b_", "_a_") for n in spec.field_names]
-    s5 = s4.select(*base, *types, *_number_stage("_bi", "_b_", spec), *_number_stage("_ai", "_a_", spec))
-    b_cols, b_ok = _value_stage("_bi", "_b_", spec)
-    a_cols, a_ok = _value_stage("_ai", "_a_", spec)
-    s6 = s5.select(
-        *keep, "_utf8", "_one_object",
-        F.when(F.col("_opt") == "STRING", F.try_variant_get(F.col("_opv"), "$", "string")).alias("op"),
-        F.col("_bi").isNotNull().alias("_b_present"),
-        F.col("_ai").isNotNull().alias("_a_present"),
-        (F.col("_b_none") | F.col("_bi").isNotNull()).alias("_b_shape"),
-        (F.col("_a_none") | F.col("_ai").isNotNull()).alias("_a_shape"),
-        b_ok.alias("_b_ok"), a_ok.alias("_a_ok"),
-        *b_cols, *a_cols,
-    )
-    op_ok = F.col("op").isNotNull() if any_op else F.col("op").isin(*ALLOWED_OPS)
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.col("_utf8"), F.lit("bad_encoding"))
-        .when(~F.col("_one_object"), F.lit("bad_json"))
-        .when(~F.coalesce(op_ok, F.lit(False)), F.lit("bad_op"))
-        .when(~(F.col("_b_shape") & F.col("_a_shape")), F.lit("bad_image"))
-        .when(~(F.col("_b_present") | F.col("_a_present")), F.lit("no_image"))
-        .when(~((~F.col("_b_present") | F.col("_b_ok")) & (~F.col("_a_present") | F.col("_a_ok"))),
-              F.lit("bad_field"))
-    )
-
-    def struct_of(prefix: str, present: str) -> Column:
-        return F.when(
-            F.col(present),
-            F.struct(*[F.col(f"{prefix}{n}").alias(n) for n in spec.field_names]),
-        )
-
-    # The result leaves through a one-row ``inline``: a Generate node that
-    # later filters (on ``reason``, ``kind``...) cannot be pushed through, so
-    # the checks are not copied into every downstream predicate.
-    out = F.struct(
-        *[F.col(c) for c in POSITION], F.col("key"), F.col("value"),
-        reason.alias("reason"),
-        F.col("op"),
-        kind_of(F.col("op")).alias("kind"),
-        struct_of("_b_", "_b_present").alias("before"),
-        struct_of("_a_", "_a_present").alias("after"),
-    )
-    return s6.select(F.inline(F.array(out)))
+    return raw.sparkSession.sql(decode_sql(spec, any_op), raw=raw)
 
 
 def kept_events(decoded: DataFrame, spec: EntitySpec, image: str = "after") -> DataFrame:

@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition: the table then lines up with the
+    shuffles that produce and read it (size shuffle partitions to the data)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
+
+
 def write_keyed_table(df: DataFrame, path: str, key: list[str] | tuple[str, ...],
-                      buckets: int = DEFAULT_BUCKETS, name: str | None = None) -> DataFrame:
+                      buckets: int | None = None, name: str | None = None) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` and return it read back."""
     spark = df.sparkSession
+    buckets = buckets or default_buckets(spark)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if key:
+        df = df.repartition(buckets, *key)
+        writer = df.write.mode("overwrite").format("parquet").option("path", path)
         writer = writer.bucketBy(buckets, *key).sortBy(*key)
     table = name or ("t_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_"))
     writer.saveAsTable(table)
@@ -112,3 +121,10 @@ def read_keyed_table(spark: SparkSession, path: str, columns: list[str]) -> Data
 def console(df: DataFrame, label: str) -> DataFrame:
     """Prefix rows with a label column, as printed by the console sink."""
     return df.select(F.lit(label).alias("label"), "*")
+
+
+def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append"):
+    """Print a stream to the console under a label, batch by batch."""
+    return (console(df, label).writeStream.format("console")
+            .option("truncate", "false").outputMode(output_mode)
+            .option("checkpointLocation", checkpoint).start())

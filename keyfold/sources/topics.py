@@ -111,3 +111,17 @@ class KafkaTopics:
 
     def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
         return self._reader(spark.readStream, topic).load().select(*TOPIC_SCHEMA.fieldNames())
+
+    def write(self, records: DataFrame, topic: str) -> None:
+        """Publish ``key``/``value`` records (batch) to ``topic``; the message
+        key decides the partition, so one key's records keep their order."""
+        (records.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", self.bootstrap_servers)
+         .option("topic", topic).save())
+
+    def write_stream(self, records: DataFrame, topic: str, checkpoint: str):
+        """Publish a stream of ``key``/``value`` records to ``topic``."""
+        return (records.select("key", "value").writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", self.bootstrap_servers)
+                .option("topic", topic)
+                .option("checkpointLocation", checkpoint).start())

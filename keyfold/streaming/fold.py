@@ -73,22 +73,28 @@ def make_fold(slots: list[str], outputs: set[str]):
     def fold(key, frames, state):
         import pandas as pd
 
-        key = key[0]
+        key = int(key[0])
         st = json.loads(state.get[0]) if state.exists else {"slots": {}, "emitted": None}
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset"], kind="mergesort")
+        cols = {c: [] for c in ("ts_us", "topic", "partition", "offset", "slot", "deleted", "payload")}
+        for pdf in frames:
+            for c in cols:
+                cols[c].extend(pdf[c].tolist())
+        order = sorted(range(len(cols["ts_us"])),
+                       key=lambda i: (cols["ts_us"][i], cols["topic"][i], cols["partition"][i],
+                                      cols["offset"][i]))
         out = []
-        for ev in pdf.itertuples(index=False):
-            pos = [int(ev.ts_us), ev.topic, int(ev.partition), int(ev.offset)]
-            cur = st["slots"].get(ev.slot)
+        for i in order:
+            pos = [int(cols["ts_us"][i]), cols["topic"][i], int(cols["partition"][i]), int(cols["offset"][i])]
+            slot = cols["slot"][i]
+            cur = st["slots"].get(slot)
             if cur is not None and pos <= cur[1]:
                 continue
-            new = None if bool(ev.deleted) else ev.payload
+            new = None if cols["deleted"][i] else cols["payload"][i]
             old = cur[0] if cur is not None else None
-            st["slots"][ev.slot] = [new, pos]
-            rec = (ev.topic, int(ev.partition), int(ev.offset), int(ev.ts_us))
+            st["slots"][slot] = [new, pos]
+            rec = (pos[1], pos[2], pos[3], pos[0])
             if "input" in outputs:
-                sink = f"input:{ev.slot}"
+                sink = f"input:{slot}"
                 if old is None and new is not None:
                     out.append((sink, key, "+I", *rec, new, None))
                 elif old is not None and new is not None and old != new:
@@ -110,9 +116,10 @@ def make_fold(slots: list[str], outputs: set[str]):
                         out.append(("changelog", key, "-D", *rec, last, last))
                 st["emitted"] = row
         state.update((json.dumps(st),))
-        cols = ["sink", "clientId", "kind", "topic", "partition", "offset", "ts_us", "row", "prev"]
-        yield pd.DataFrame(out, columns=cols).astype(
-            {"clientId": "int32", "partition": "int32", "offset": "int64", "ts_us": "int64"})
+        if out:
+            names = ["sink", "clientId", "kind", "topic", "partition", "offset", "ts_us", "row", "prev"]
+            yield pd.DataFrame(out, columns=names).astype(
+                {"clientId": "int32", "partition": "int32", "offset": "int64", "ts_us": "int64"})
 
     return fold
 
