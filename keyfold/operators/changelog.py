@@ -38,13 +38,16 @@ def key_changed(spec: EntitySpec) -> Column:
 
 
 def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
-            deletes: bool = True) -> DataFrame:
+            deletes: bool = True, mention_old_keys: bool = False) -> DataFrame:
     """One row per (event, key) effect: key columns, ``_del`` and the payload.
 
     ``events`` are kept events (see ``decode.kept_events``).  With
     ``split_key_change`` an update that changes the key also removes the old
     key at the same position.  With ``deletes=False`` every event sets its
-    key's row, whatever its operation.
+    key's row, whatever its operation.  With ``mention_old_keys`` an event
+    whose before image names another key without moving the row (not an
+    update) adds a row for that key with ``_del`` null: it names the key but
+    changes nothing.
     """
     payload = spec.payload_names
     is_del = (F.col("kind") == DELETE) if deletes else F.lit(False)
@@ -60,6 +63,16 @@ def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
             F.lit(True).alias("_del"),
             *[_null_of(spec, p).alias(p) for p in payload],
         )))
+    if mention_old_keys and spec.key:
+        other = None
+        for k in spec.key:
+            d = F.col(f"old_{k}").isNotNull() & (F.col(f"old_{k}") != F.col(k))
+            other = d if other is None else other | d
+        rows.append(F.when(other & ~key_changed(spec), F.struct(
+            *[F.col(f"old_{k}").alias(k) for k in spec.key],
+            F.lit(None).cast("boolean").alias("_del"),
+            *[_null_of(spec, p).alias(p) for p in payload],
+        )))
     arr = F.array(*rows) if len(rows) > 1 else F.array(rows[0])
     return events.select(*POSITION, F.inline(F.filter(arr, lambda x: x.isNotNull())))
 

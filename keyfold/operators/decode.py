@@ -31,7 +31,7 @@ POSITION = ["timestamp", "topic", "partition", "offset"]
 
 ENVELOPE_TYPE = "struct<op: variant, before: variant, after: variant>"
 
-_KEEP = "`timestamp`, topic, `partition`, `offset`, key, value"
+_KEEP = "`timestamp`, topic, `partition`, `offset`, value"
 
 
 def _q(name: str) -> str:
@@ -114,7 +114,7 @@ WITH s1 AS (
 )
 SELECT inline(array(named_struct(
   'timestamp', `timestamp`, 'topic', topic, 'partition', `partition`, 'offset', `offset`,
-  'key', key, 'value', value,
+  'value', value,
   'reason', {reason},
   'op', op,
   'kind', {kind_sql('op')},
@@ -127,7 +127,7 @@ FROM s6
 def decode_records(raw: DataFrame, spec: EntitySpec, any_op: bool = False) -> DataFrame:
     """Classify every record of a topic log.
 
-    Returns the record position, ``key``, ``value``, ``reason`` (null when the
+    Returns the record position, ``value``, ``reason`` (null when the
     record is kept), ``op`` as found (null unless a JSON string), ``kind`` and
     the typed ``before`` / ``after`` images (null when absent or JSON null).
 

@@ -42,7 +42,8 @@ def slot_touches(touched: dict[str, tuple[DataFrame, EntitySpec]]) -> DataFrame:
         for other, (_odf, ospec) in touched.items():
             fields = ["_del", *ospec.payload_names]
             if other == name:
-                cols.append(F.struct(*fields).alias(other))
+                # A row that only names the key (``_del`` null) fills no slot.
+                cols.append(F.when(F.col("_del").isNotNull(), F.struct(*fields)).alias(other))
             else:
                 null_struct = F.struct(
                     F.lit(None).cast("boolean").alias("_del"),

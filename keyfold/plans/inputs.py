@@ -46,18 +46,21 @@ def events(spark: SparkSession, data_dir: str, spec: EntitySpec, image: str = "a
     return D.kept_events(decoded(spark, data_dir, spec, any_op=any_op, **window), spec, image=image)
 
 
-def touched(spark: SparkSession, data_dir: str, spec: EntitySpec, **window) -> DataFrame:
-    return C.touches(events(spark, data_dir, spec, **window), spec)
+def touched(spark: SparkSession, data_dir: str, spec: EntitySpec, mention_old_keys: bool = False,
+            **window) -> DataFrame:
+    return C.touches(events(spark, data_dir, spec, **window), spec, mention_old_keys=mention_old_keys)
 
 
-def portfolio_touches(spark: SparkSession, data_dir: str, **window) -> dict:
-    return {slot: (touched(spark, data_dir, spec, **window), spec) for slot, spec in PORTFOLIO_INPUTS}
+def portfolio_touches(spark: SparkSession, data_dir: str, mention_old_keys: bool = False,
+                      **window) -> dict:
+    return {slot: (touched(spark, data_dir, spec, mention_old_keys, **window), spec)
+            for slot, spec in PORTFOLIO_INPUTS}
 
 
 def all_decoded(spark: SparkSession, data_dir: str, any_op: bool = False) -> DataFrame:
     """Decoded records of the three portfolio topics, one frame."""
     parts = [decoded(spark, data_dir, spec, any_op=any_op) for _slot, spec in PORTFOLIO_INPUTS]
-    cols = [*D.POSITION, "key", "value", "reason", "op", "kind"]
+    cols = [*D.POSITION, "value", "reason", "op", "kind"]
     out = parts[0].select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols))

@@ -55,8 +55,10 @@ def merged_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clientId the current client, company and payment rows (or null)."""
-    return P.slot_state(merged_log(spark, data_dir), SLOT_SPECS)
+    """Per clientId the current client, company and payment rows (or null),
+    for every clientId that a kept event names."""
+    merged = P.slot_touches(I.portfolio_touches(spark, data_dir, mention_old_keys=True))
+    return P.slot_state(merged, SLOT_SPECS)
 
 
 def key_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,21 +64,22 @@ class StreamRun:
         return f"{self.root}/sinks/{name.replace(':', '_')}"
 
 
-def _touches(df: DataFrame, spec: EntitySpec, preset: str) -> DataFrame:
+def _touches(df: DataFrame, spec: EntitySpec, preset: str, mention_old_keys: bool = False) -> DataFrame:
     p = PRESETS[preset]
     ev = D.kept_events(D.decode_records(df, spec, any_op=p["any_op"]), spec, image=p["image"])
     if p["skip_reads"]:
         ev = ev.filter(F.col("op") != "r")
-    return C.touches(ev, spec, split_key_change=p["split"], deletes=p["deletes"])
+    return C.touches(ev, spec, split_key_change=p["split"], deletes=p["deletes"],
+                     mention_old_keys=mention_old_keys)
 
 
 def stream_touches(spark: SparkSession, topics, run: StreamRun, preset: str = "default",
-                   slots: list[str] | None = None) -> dict:
+                   slots: list[str] | None = None, mention_old_keys: bool = False) -> dict:
     out = {}
     for slot in slots or SLOTS:
         spec = SLOT_SPECS[slot]
         raw = topics.read_stream(spark, spec.topic, run.max_files_per_trigger)
-        out[slot] = (_touches(raw, spec, preset), spec)
+        out[slot] = (_touches(raw, spec, preset, mention_old_keys), spec)
     return out
 
 
@@ -231,7 +232,7 @@ def _slot_aggregate(merged: DataFrame, slots: list[str]) -> DataFrame:
 
 def run_slot_tables(spark: SparkSession, topics, run: StreamRun) -> None:
     """Maintain the slot-state table and the portfolio table."""
-    merged = P.slot_touches(stream_touches(spark, topics, run))
+    merged = P.slot_touches(stream_touches(spark, topics, run, mention_old_keys=True))
     agg = _slot_aggregate(merged, SLOTS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -136,3 +136,14 @@ def test_as_of_after_everything_equals_snapshot(spark, small_dir):
     a = sorted(tuple(r) for r in PF.portfolio_as_of(spark, small_dir, instant=late).collect())
     b = sorted(tuple(r) for r in PF.portfolio_snapshot(spark, small_dir).collect())
     assert a == b
+
+
+def test_old_key_named_without_a_move_gets_a_state_row(spark):
+    log = Log()
+    # made-up insert whose before image names another client
+    log.add("clients", event("c", before=client(3, "x"), after=client(4, "y")))
+    rows = {r["clientId"]: r for r in PF.slot_state(spark, log.write()).collect()}
+    assert set(rows) == {3, 4}
+    assert rows[3]["client"] is None and rows[4]["client"]["name"] == "y"
+    comp = {r["clientId"]: r["complete"] for r in PF.key_completeness(spark, log.write()).collect()}
+    assert comp == {3: False, 4: False}
