@@ -31,7 +31,7 @@ from keyfold.operators import decode as D
 from keyfold.operators import encode as E
 from keyfold.operators import portfolio as P
 from keyfold.session import run_dir
-from keyfold.sources.sinks import read_keyed_table, replace_groups, upsert_keyed_table
+from keyfold.sources.sinks import default_buckets, read_keyed_table, replace_groups, upsert_keyed_table
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics
 from keyfold.spec import CLIENTS, PORTFOLIO_COLUMNS, PORTFOLIO_INPUTS, EntitySpec
 from keyfold.streaming.fold import PORTFOLIO_DDL, fold_input, fold_stream, parse_rows
@@ -374,49 +374,69 @@ def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- keyless payments: recompute the touched clients ----------------------------------
 
-def stream_keyless_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyless-payments portfolio, recomputed for the clients each batch
-    touches from durable per-batch input logs."""
+KEYLESS_COLUMNS = [*PORTFOLIO, "copies"]
+
+
+def run_keyless(spark: SparkSession, topics, run: StreamRun, log_buckets: int | None = None) -> None:
+    """Keep the keyless-payments portfolio for the clients each batch touches,
+    recomputed from durable per-batch input logs.
+
+    Each log row is stored once per client it concerns (the image's client
+    and, for a moved row, the old one), partitioned by a hash bucket of that
+    client; a batch reads only the buckets of its touched clients.
+    """
     from keyfold.spec import PAYMENTS_KEYLESS
 
-    run = StreamRun(run_dir(spark, "stream-keyless"))
-    raw = _raw_union(spark, FileTopics(data_dir), run)
+    log_buckets = log_buckets or default_buckets(spark)
+    raw = _raw_union(spark, topics, run)
     logs = {s: run.sink(f"log:{spec.topic}") for s, spec in PORTFOLIO_INPUTS}
-    out_cols = [*PORTFOLIO, "copies"]
+    out_cols = KEYLESS_COLUMNS
+    bucket = F.pmod(F.xxhash64(F.col("_client")), F.lit(log_buckets)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched_keys = []
+        touched = []
         for s, spec in PORTFOLIO_INPUTS:
-            part = batch.filter(F.col("topic") == spec.topic)
-            ev = D.kept_events(D.decode_records(part, spec), spec)
-            write_batch(ev, logs[s], batch_id)
-            touched_keys.append(ev.select("clientId"))
-            touched_keys.append(ev.filter(F.col("old_clientId").isNotNull())
-                                .select(F.col("old_clientId").alias("clientId")))
-        keys = touched_keys[0]
-        for k in touched_keys[1:]:
-            keys = keys.unionByName(k)
-        keys = keys.distinct()
+            ev = D.kept_events(D.decode_records(batch.filter(F.col("topic") == spec.topic), spec), spec)
+            clients = F.filter(F.array_distinct(F.array(F.col("clientId"), F.col("old_clientId"))),
+                               lambda c: c.isNotNull())
+            rows = ev.withColumn("_client", F.explode(clients)).withColumn("_bucket", bucket)
+            (rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+             .parquet(f"{logs[s]}/batch_id={batch_id}"))
+            touched.append(rows.select("_client", "_bucket"))
+        keys = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct().persist()
+        buckets = [r["_bucket"] for r in keys.select("_bucket").distinct().collect()]
 
         def history(s):
-            return spark.read.parquet(logs[s]).drop("batch_id")
+            # Only the touched buckets are read (partition pruning).
+            log = spark.read.parquet(logs[s]).filter(F.col("_bucket").isin(buckets))
+            return log.join(keys, ["_client", "_bucket"], "left_semi")
 
-        cli = C.snapshot(C.touches(history("client").join(keys, "clientId", "left_semi"), CLIENTS), CLIENTS)
         com_spec = SLOT_SPECS["company"]
-        com = C.snapshot(C.touches(history("company").join(keys, "clientId", "left_semi"), com_spec), com_spec)
-        pay_ev = history("payment")
-        pay_ev = pay_ev.join(keys, "clientId", "left_semi").unionByName(
-            pay_ev.join(keys.withColumnRenamed("clientId", "old_clientId"), "old_clientId", "left_semi"))
-        pays = C.multiset(pay_ev, PAYMENTS_KEYLESS)
+        cli = C.snapshot(C.touches(history("client"), CLIENTS), CLIENTS)
+        com = C.snapshot(C.touches(history("company"), com_spec), com_spec)
+        pays = C.multiset(history("payment"), PAYMENTS_KEYLESS)
+        client_keys = keys.select(F.col("_client").alias("clientId"))
         rows = (P.join_snapshots(P.join_snapshots(cli.select("clientId", "name", "surname"),
                                                   com.select("clientId", "companyId", "companyName")),
-                                 pays.join(keys, "clientId", "left_semi"))
+                                 pays.join(client_keys, "clientId", "left_semi"))
+                .join(client_keys, "clientId", "left_semi")
                 .select(*out_cols))
-        replace_groups(spark, rows, keys, run.sink("keyless"), ["clientId"], out_cols, batch_id)
+        replace_groups(spark, rows, client_keys, run.sink("keyless"), ["clientId"], out_cols, batch_id)
+        keys.unpersist()
         batch.unpersist()
 
     q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start())
     _await(q)
-    return _table_or_empty(spark, run.sink("keyless"), out_cols, PORTFOLIO_DDL + ", copies bigint")
+
+
+def read_keyless(spark: SparkSession, run: StreamRun) -> DataFrame:
+    return _table_or_empty(spark, run.sink("keyless"), KEYLESS_COLUMNS, PORTFOLIO_DDL + ", copies bigint")
+
+
+def stream_keyless_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyless-payments portfolio kept current from the three streams."""
+    run = StreamRun(run_dir(spark, "stream-keyless"))
+    run_keyless(spark, FileTopics(data_dir), run)
+    return read_keyless(spark, run)

@@ -57,12 +57,14 @@ def restarted(spark, small_dir):
     runs = {
         "fold": SJ.StreamRun(f"{root}/fold", max_files_per_trigger=1),
         "slots": SJ.StreamRun(f"{root}/slots", max_files_per_trigger=1),
+        "keyless": SJ.StreamRun(f"{root}/keyless", max_files_per_trigger=1),
     }
     for upto in (CHUNKS // 2, CHUNKS):
         split_topics(small_dir, dst, CHUNKS, upto=upto)
         topics = FileTopics(dst)
         SJ.run_fold(spark, topics, runs["fold"], "default", {"changelog", "history", "input"})
         SJ.run_slot_tables(spark, topics, runs["slots"])
+        SJ.run_keyless(spark, topics, runs["keyless"])
     return runs
 
 
@@ -91,6 +93,11 @@ def test_slot_tables_survive_restart(spark, small_dir, restarted):
     assert counter(state) == counter(PF.slot_state(spark, small_dir), state.columns)
 
 
+def test_keyless_join_over_batches(spark, small_dir, restarted):
+    got = SJ.read_keyless(spark, restarted["keyless"])
+    assert counter(got) == counter(PF.portfolio_keyless_payments(spark, small_dir), got.columns)
+
+
 def test_snapshot_tables_ignore_arrival_order(spark, small_dir):
     dst = split_topics(small_dir, tempfile.mkdtemp(prefix="keyfold-shuffled-"), CHUNKS, shuffle=True)
     run = SJ.StreamRun(tempfile.mkdtemp(prefix="keyfold-run-"), max_files_per_trigger=1)
