@@ -114,3 +114,21 @@ def test_replayed_batch_does_not_duplicate(spark, small_dir):
     SJ.write_batch(df, d, 0)
     SJ.write_batch(df, d, 0)
     assert spark.read.parquet(d).count() == 1
+
+
+def test_ingest_and_dedup_across_batches(spark, small_dir):
+    """Copies of a record spread over different micro-batches count once."""
+    from keyfold.plans import records as R
+
+    dst = split_topics(small_dir, tempfile.mkdtemp(prefix="keyfold-ingest-"), CHUNKS, shuffle=True)
+    run = SJ.StreamRun(tempfile.mkdtemp(prefix="keyfold-run-"), max_files_per_trigger=1)
+    SJ.run_ingest(spark, FileTopics(dst), run)
+    for name, batch_fn in [("clients", R.decode_client_events), ("companies", R.decode_company_events),
+                           ("payments", R.decode_payment_events)]:
+        kept = spark.read.parquet(run.sink(f"events:{name}")).drop("batch_id")
+        assert counter(kept) == counter(batch_fn(spark, small_dir), kept.columns), name
+    quarantine = None
+    for name in ("clients", "companies", "payments"):
+        q = SJ.read_appended(spark, run.sink(f"quarantine:{name}"), SJ.QUARANTINE_DDL)
+        quarantine = q if quarantine is None else quarantine.unionByName(q)
+    assert counter(quarantine) == counter(R.decode_rejects(spark, small_dir), quarantine.columns)
