@@ -161,3 +161,26 @@ def snapshot_incremental_merge(spark: SparkSession, data_dir: str,
         merge_segment(current, newer, CLIENTS).write.mode("overwrite").parquet(f"{base}/v{v}")
         current = spark.read.parquet(f"{base}/v{v}")
     return current.drop("_pos")
+
+
+def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client rows as validity intervals: every row a client held, from the
+    event that set it (``valid_from``) to the event that replaced or removed
+    it (``valid_to``, null while current).  Built from the normalized
+    changelog: each -U / -D closes the version opened by the last +I / +U
+    before it, found with the skew-safe running scan."""
+    chg = C.normalized_changelog(I.touched(spark, data_dir, CLIENTS), CLIENTS)
+    pos = F.struct(*POSITION)
+    opens = F.col("kind").isin("+I", "+U")
+    ranked = chg.withColumn("_rank", F.when(opens, F.lit(1)).otherwise(F.lit(0))).withColumn(
+        "_open", F.when(opens, pos))
+    r = running(ranked, ["clientId"], [*POSITION, "_rank"], {"_cur": ("last", "_open")},
+                inclusive=False, bucket=time_bucket(F.col("timestamp")))
+    closers = r.filter(~opens).select(
+        "clientId", F.col("_cur").alias("_version"), F.col("timestamp").alias("valid_to"))
+    versions = chg.filter(opens).withColumn("_version", pos)
+    out = versions.join(closers, ["clientId", "_version"], "left")
+    return out.select(
+        "clientId", *CLIENTS.payload_names,
+        F.col("timestamp").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"), *RECORD_ID)

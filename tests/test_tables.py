@@ -254,3 +254,25 @@ def test_tagged_union_and_key_changes(spark, small_dir):
     assert all(r["old_clientId"] != r["new_clientId"] for r in changes)
     moved = sum(1 for r in rows if all(r[s] is None for s in ("client", "company", "payment")))
     assert moved == len(changes)
+
+
+def test_client_versions_brute_force(spark, odd_dir):
+    events = O.kept_events(read_rows(odd_dir, "clients"), "clients")
+    state, opened, exp = {}, {}, []
+    for e in events:
+        for key, row in O.effects(e):
+            old = state.get(key)
+            new = None if row is None else tuple(row[f] for f in FIELDS["clients"])
+            if old == new:
+                continue
+            if old is not None:
+                exp.append((key,) + old + (opened[key], e["timestamp"]))
+            if new is not None:
+                opened[key] = e["timestamp"]
+                state[key] = new
+            else:
+                state.pop(key, None)
+    exp += [(k,) + v + (opened[k], None) for k, v in state.items()]
+    got = [(r["clientId"],) + tuple(r[f] for f in FIELDS["clients"]) + (r["valid_from"], r["valid_to"])
+           for r in TB.client_versions(spark, odd_dir).collect()]
+    assert collections.Counter(got) == collections.Counter(naive(t) for t in exp)
