@@ -150,6 +150,60 @@ def run_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs:
     _await(q)
 
 
+def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs: set[str],
+                   slots: list[str] | None = None, publish: str | None = None,
+                   partitions: int = 8) -> None:
+    """Run the per-event jobs with the JVM micro-batch fold
+    (``streaming.microbatch``): the batch running scan over the stored state
+    of the touched keys plus the batch's events."""
+    from keyfold.streaming import microbatch as MB
+
+    slots = slots or SLOTS
+    specs = {s: SLOT_SPECS[s] for s in slots}
+    raw = _raw_union(spark, topics, run, [specs[s].topic for s in slots])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        touched = {s: (_touches(batch.filter(F.col("topic") == specs[s].topic), specs[s], preset), specs[s])
+                   for s in slots}
+        steps, new_state = MB.fold_batch(spark, P.slot_touches(touched), specs, run.sink("state"), batch_id)
+        steps = steps.persist()
+        if "changelog" in outputs or "history" in outputs:
+            joined = MB.portfolio_steps(steps, slots)
+            if "changelog" in outputs:
+                write_batch(P.upsert_changelog(joined), run.sink("changelog"), batch_id)
+                if publish:
+                    write_batch(publish_envelopes(P.changelog_envelopes(joined), publish, batch_id, partitions),
+                                run.sink("published"), batch_id)
+            if "history" in outputs:
+                write_batch(P.history(joined), run.sink("history"), batch_id)
+        if "input" in outputs:
+            for s in slots:
+                write_batch(MB.slot_changelog(steps, s, specs[s]), run.sink(f"input:{s}"), batch_id)
+        MB.write_state(spark, new_state, run.sink("state"), batch_id)
+        steps.unpersist()
+        batch.unpersist()
+
+    q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
+         .trigger(availableNow=True).start())
+    _await(q)
+
+
+def publish_envelopes(env: DataFrame, topic: str, batch_id: int, partitions: int) -> DataFrame:
+    """Change events of one batch as keyed JSON records.  Offsets grow with
+    the batch id and, inside a batch, with the event position."""
+    key = F.encode(F.to_json(F.struct(F.col("clientId"))), "UTF-8")
+    recs = env.select(
+        F.lit(topic).alias("topic"), E.partition_of(key, partitions).alias("partition"),
+        key.alias("key"), F.encode(E.envelope_json(F.col("before"), F.col("after"), F.col("op")), "UTF-8").alias("value"),
+        *[F.col(c).alias(f"_o_{c}") for c in D.POSITION])
+    w = Window.partitionBy("partition").orderBy(*[f"_o_{c}" for c in D.POSITION])
+    return recs.select(
+        "topic", "partition",
+        (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.row_number().over(w)).alias("offset"),
+        "key", "value")
+
+
 def publish_records(batch: DataFrame, topic: str, batch_id: int, partitions: int) -> DataFrame:
     """Changelog rows of one batch as keyed JSON change events.  Offsets grow
     with the batch id and, inside a batch, with the event position."""
@@ -174,7 +228,7 @@ def publish_records(batch: DataFrame, topic: str, batch_id: int, partitions: int
 def _fold_job(spark: SparkSession, data_dir: str, name: str, preset: str, outputs: set[str],
               slots: list[str] | None = None, publish: str | None = None) -> StreamRun:
     run = StreamRun(run_dir(spark, name))
-    run_fold(spark, FileTopics(data_dir), run, preset, outputs, slots, publish)
+    run_batch_fold(spark, FileTopics(data_dir), run, preset, outputs, slots, publish)
     return run
 
 
@@ -307,10 +361,13 @@ def stream_portfolio_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- record-level jobs ------------------------------------------------------------------
 
-def _raw_union(spark: SparkSession, topics, run: StreamRun) -> DataFrame:
-    parts = [topics.read_stream(spark, spec.topic, run.max_files_per_trigger)
-             for _s, spec in PORTFOLIO_INPUTS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def _raw_union(spark: SparkSession, topics, run: StreamRun, names: list[str] | None = None) -> DataFrame:
+    names = names or [spec.topic for _s, spec in PORTFOLIO_INPUTS]
+    parts = [topics.read_stream(spark, t, run.max_files_per_trigger) for t in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_ingest(spark: SparkSession, topics, run: StreamRun) -> None:

@@ -56,13 +56,15 @@ def restarted(spark, small_dir):
     root = tempfile.mkdtemp(prefix="keyfold-run-")
     runs = {
         "fold": SJ.StreamRun(f"{root}/fold", max_files_per_trigger=1),
+        "pandas_fold": SJ.StreamRun(f"{root}/pandas-fold", max_files_per_trigger=1),
         "slots": SJ.StreamRun(f"{root}/slots", max_files_per_trigger=1),
         "keyless": SJ.StreamRun(f"{root}/keyless", max_files_per_trigger=1),
     }
     for upto in (CHUNKS // 2, CHUNKS):
         split_topics(small_dir, dst, CHUNKS, upto=upto)
         topics = FileTopics(dst)
-        SJ.run_fold(spark, topics, runs["fold"], "default", {"changelog", "history", "input"})
+        SJ.run_batch_fold(spark, topics, runs["fold"], "default", {"changelog", "history", "input"})
+        SJ.run_fold(spark, topics, runs["pandas_fold"], "default", {"changelog"})
         SJ.run_slot_tables(spark, topics, runs["slots"])
         SJ.run_keyless(spark, topics, runs["keyless"])
     return runs
@@ -76,6 +78,12 @@ def test_changelog_and_history_survive_restart(spark, small_dir, restarted):
     assert counter(hist) == counter(PF.portfolio_history(spark, small_dir), hist.columns)
 
 
+def test_pandas_state_fold_over_batches(spark, small_dir, restarted):
+    run = restarted["pandas_fold"]
+    chg = SJ.read_appended(spark, run.sink("changelog"), SJ.CHANGELOG_DDL)
+    assert counter(chg) == counter(PF.portfolio_changelog(spark, small_dir), chg.columns)
+
+
 def test_input_taps_equal_normalized_changelogs(spark, small_dir, restarted):
     run = restarted["fold"]
     for slot, fn in [("client", TB.client_normalized_changelog),
@@ -93,6 +101,25 @@ def test_slot_tables_survive_restart(spark, small_dir, restarted):
     assert counter(state) == counter(PF.slot_state(spark, small_dir), state.columns)
 
 
+def test_state_job_and_late_records(spark, small_dir):
+    """Shuffled arrival: the per-event rows are open, but folding the emitted
+    changelog per client still gives the snapshot."""
+    dst = split_topics(small_dir, tempfile.mkdtemp(prefix="keyfold-late-"), CHUNKS, shuffle=True)
+    run = SJ.StreamRun(tempfile.mkdtemp(prefix="keyfold-run-"), max_files_per_trigger=1)
+    SJ.run_batch_fold(spark, FileTopics(dst), run, "default", {"changelog"})
+    rows = spark.read.parquet(run.sink("changelog")).collect()
+    state = {}
+    # Emission order: batch by batch, and by position inside a batch.
+    for r in sorted(rows, key=lambda r: (r["batch_id"], r["timestamp"], r["topic"], r["partition"],
+                                         r["offset"])):
+        if r["kind"] == "-D":
+            state.pop(r["clientId"], None)
+        else:
+            state[r["clientId"]] = tuple(r[c] for c in SJ.PORTFOLIO)
+    snap = {r["clientId"]: tuple(r) for r in PF.portfolio_snapshot(spark, small_dir).collect()}
+    assert state == snap
+
+
 def test_keyless_join_over_batches(spark, small_dir, restarted):
     got = SJ.read_keyless(spark, restarted["keyless"])
     assert counter(got) == counter(PF.portfolio_keyless_payments(spark, small_dir), got.columns)
