@@ -32,7 +32,7 @@ from keyfold.operators import encode as E
 from keyfold.operators import portfolio as P
 from keyfold.session import run_dir
 from keyfold.sources.sinks import default_buckets, read_keyed_table, replace_groups, upsert_keyed_table
-from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics
+from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, spread
 from keyfold.spec import CLIENTS, PORTFOLIO_COLUMNS, PORTFOLIO_INPUTS, EntitySpec
 from keyfold.streaming.fold import PORTFOLIO_DDL, fold_input, fold_stream, parse_rows
 
@@ -128,7 +128,7 @@ def run_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs:
                                 for n in ["clientId", *SLOT_SPECS[s].payload_names]) for s in slots}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         if "changelog" in outputs:
             chg = parse_rows(batch, "changelog", PORTFOLIO_DDL)
             write_batch(chg, run.sink("changelog"), batch_id)
@@ -163,7 +163,7 @@ def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, out
     raw = _raw_union(spark, topics, run, [specs[s].topic for s in slots])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         touched = {s: (_touches(batch.filter(F.col("topic") == specs[s].topic), specs[s], preset), specs[s])
                    for s in slots}
         steps, new_state = MB.fold_batch(spark, P.slot_touches(touched), specs, run.sink("state"), batch_id)
@@ -290,7 +290,7 @@ def run_slot_tables(spark: SparkSession, topics, run: StreamRun) -> None:
     agg = _slot_aggregate(merged, SLOTS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         state = P.slot_state_rows(batch, SLOT_SPECS)
         upsert_keyed_table(spark, state.withColumn("_live", F.lit(True)), run.sink("slot_state"),
                            ["clientId"], ["clientId", *SLOTS], batch_id)
@@ -376,7 +376,7 @@ def run_ingest(spark: SparkSession, topics, run: StreamRun) -> None:
     raw = _raw_union(spark, topics, run).dropDuplicates(D.RECORD_ID)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         for _s, spec in PORTFOLIO_INPUTS:
             dec = D.decode_records(batch.filter(F.col("topic") == spec.topic), spec)
             cols = [*D.POSITION, "op", "kind", *spec.field_names, *[f"old_{k}" for k in spec.key]]
@@ -451,7 +451,7 @@ def run_keyless(spark: SparkSession, topics, run: StreamRun, log_buckets: int |
     bucket = F.pmod(F.xxhash64(F.col("_client")), F.lit(log_buckets)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         touched = []
         for s, spec in PORTFOLIO_INPUTS:
             ev = D.kept_events(D.decode_records(batch.filter(F.col("topic") == spec.topic), spec), spec)
