@@ -37,6 +37,15 @@ def key_changed(spec: EntitySpec) -> Column:
     return (F.col("kind") == UPDATE_AFTER) & diff
 
 
+def _old_differs(spec: EntitySpec) -> str:
+    return " OR ".join(f"(`old_{k}` IS NOT NULL AND `old_{k}` <> `{k}`)" for k in spec.key)
+
+
+def key_changed_sql(spec: EntitySpec) -> str:
+    """SQL: an update whose before image names another key."""
+    return f"(kind = '{UPDATE_AFTER}' AND ({_old_differs(spec)}))"
+
+
 def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
             deletes: bool = True, mention_old_keys: bool = False) -> DataFrame:
     """One row per (event, key) effect: key columns, ``_del`` and the payload.
@@ -50,41 +59,38 @@ def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
     changes nothing.
     """
     payload = spec.payload_names
-    is_del = (F.col("kind") == DELETE) if deletes else F.lit(False)
-    set_row = F.struct(
-        *[F.col(k).alias(k) for k in spec.key],
-        is_del.alias("_del"),
-        *[F.col(p).alias(p) for p in payload],
-    )
-    rows = [set_row]
+
+    def row(keys: str, deleted: str, values: str) -> str:
+        return f"named_struct({keys}, '_del', {deleted}{values})"
+
+    own_keys = ", ".join(f"'{k}', `{k}`" for k in spec.key)
+    old_keys = ", ".join(f"'{k}', `old_{k}`" for k in spec.key)
+    own_values = "".join(f", '{p}', `{p}`" for p in payload)
+    null_values = "".join(f", '{p}', CAST(NULL AS {spec.dtype(p).simpleString()})" for p in payload)
+    is_del = f"(kind = '{DELETE}')" if deletes else "false"
+    rows = [row(own_keys, f"coalesce({is_del}, false)", own_values)]
     if split_key_change and spec.key:
-        rows.append(F.when(key_changed(spec), F.struct(
-            *[F.col(f"old_{k}").alias(k) for k in spec.key],
-            F.lit(True).alias("_del"),
-            *[_null_of(spec, p).alias(p) for p in payload],
-        )))
+        rows.append(f"CASE WHEN {key_changed_sql(spec)} THEN {row(old_keys, 'true', null_values)} END")
     if mention_old_keys and spec.key:
-        other = None
-        for k in spec.key:
-            d = F.col(f"old_{k}").isNotNull() & (F.col(f"old_{k}") != F.col(k))
-            other = d if other is None else other | d
-        rows.append(F.when(other & ~key_changed(spec), F.struct(
-            *[F.col(f"old_{k}").alias(k) for k in spec.key],
-            F.lit(None).cast("boolean").alias("_del"),
-            *[_null_of(spec, p).alias(p) for p in payload],
-        )))
-    arr = F.array(*rows) if len(rows) > 1 else F.array(rows[0])
-    return events.select(*POSITION, F.inline(F.filter(arr, lambda x: x.isNotNull())))
+        rows.append(f"CASE WHEN ({_old_differs(spec)}) AND NOT coalesce({key_changed_sql(spec)}, false) "
+                    f"THEN {row(old_keys, 'CAST(NULL AS BOOLEAN)', null_values)} END")
+    sql = (f"SELECT `timestamp`, topic, `partition`, `offset`, "
+           f"inline(filter(array({', '.join(rows)}), x -> x IS NOT NULL)) FROM {{events}}")
+    return events.sparkSession.sql(sql, events=events)
 
 
 def snapshot(touched: DataFrame, spec: EntitySpec) -> DataFrame:
     """Current row per key: key columns, payload and ``updated_at``."""
     payload = spec.payload_names
-    last = touched.groupBy(*spec.key).agg(
-        F.max_by(F.struct("_del", *payload, F.col("timestamp").alias("updated_at")),
-                 F.struct(*POSITION)).alias("_s"))
-    return last.filter(~F.col("_s._del")).select(
-        *spec.key, *[F.col(f"_s.{p}").alias(p) for p in payload], F.col("_s.updated_at"))
+    keys = ", ".join(f"`{k}`" for k in spec.key)
+    value = ("named_struct('_del', _del" + "".join(f", '{p}', `{p}`" for p in payload)
+             + ", 'updated_at', `timestamp`)")
+    pos = "named_struct('timestamp', `timestamp`, 'topic', topic, 'partition', `partition`, 'offset', `offset`)"
+    fields = "".join(f", _s.`{p}` AS `{p}`" for p in payload)
+    sql = (f"SELECT {keys}{fields}, _s.updated_at AS updated_at FROM ("
+           f"SELECT {keys}, max_by({value}, {pos}) AS _s FROM {{touched}} GROUP BY {keys}) "
+           f"WHERE NOT _s._del")
+    return touched.sparkSession.sql(sql, touched=touched)
 
 
 def with_previous(touched: DataFrame, spec: EntitySpec,

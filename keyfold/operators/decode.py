@@ -15,7 +15,7 @@ operators drop them inside their own key shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import json_strict as J
@@ -152,20 +152,17 @@ def kept_events(decoded: DataFrame, spec: EntitySpec, image: str = "after") -> D
     Columns: position, ``op``, ``kind``, the image fields, ``old_<key>`` (the
     before image's key columns) and the two typed images.
     """
-    kept = decoded.filter(F.col("reason").isNull())
     if image == "after":
-        img = F.when(F.col("kind") == "-D", F.coalesce("before", "after")).otherwise(
-            F.coalesce("after", "before"))
+        img = "(CASE WHEN kind = '-D' THEN coalesce(before, after) ELSE coalesce(after, before) END)"
     elif image == "before_first":
-        img = F.coalesce("before", "after")
+        img = "coalesce(before, after)"
     else:
         raise ValueError(f"unknown image choice {image!r}")
-    return kept.select(
-        *POSITION, "op", "kind",
-        *[img[n].alias(n) for n in spec.field_names],
-        *[F.col("before")[k].alias(f"old_{k}") for k in spec.key],
-        "before", "after",
-    )
+    fields = ", ".join(f"{img}.`{n}` AS `{n}`" for n in spec.field_names)
+    old = "".join(f", before.`{k}` AS `old_{k}`" for k in spec.key)
+    sql = (f"SELECT `timestamp`, topic, `partition`, `offset`, op, kind, {fields}{old}, before, after "
+           f"FROM {{decoded}} WHERE reason IS NULL")
+    return decoded.sparkSession.sql(sql, decoded=decoded)
 
 
 def decoded_events(raw: DataFrame, spec: EntitySpec) -> DataFrame:

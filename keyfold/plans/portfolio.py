@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from keyfold.functions.kinds import DELETE
 from keyfold.operators import changelog as C
 from keyfold.operators import portfolio as P
-from keyfold.operators.decode import POSITION, RECORD_ID
+from keyfold.operators.decode import RECORD_ID
 from keyfold.plans import inputs as I
 from keyfold.plans.tables import current_rows
 from keyfold.session import run_dir

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyfold.operators.decode import POSITION
 from keyfold.spec import PORTFOLIO_COLUMNS, PORTFOLIO_SOURCE, EntitySpec
 
 OUTPUT_SCHEMA = ("sink string, clientId int, kind string, topic string, partition int, "
@@ -142,4 +141,3 @@ def parse_rows(rows: DataFrame, sink: str, row_type: str, with_kind: bool = True
 
 
 PORTFOLIO_DDL = ", ".join(f"{n} {t.simpleString()}" for n, t in PORTFOLIO_COLUMNS)
-POSITION_COLUMNS = POSITION

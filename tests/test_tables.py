@@ -8,15 +8,13 @@ import pytest
 
 import oracle as O
 from helpers import Log, event, naive, payment, read_rows
-from keyfold.operators import decode as D
 from keyfold.plans import catalog as CAT
 from keyfold.plans import feeds as FD
-from keyfold.plans import inputs as I
 from keyfold.plans import portfolio as PF
 from keyfold.plans import records as R
 from keyfold.plans import tables as TB
 from keyfold.sources.topics import read_table
-from keyfold.spec import CLIENTS, COMPANIES, PAYMENTS
+from keyfold.spec import CLIENTS
 
 FIELDS = {"clients": ["name", "surname", "patronymic", "sex"], "companies": ["companyId", "companyName"],
           "payments": ["amount", "tmMs"]}
