@@ -350,13 +350,16 @@ def stream_payment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_portfolio_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the portfolio job, stop, and restart it from its checkpoint: the
-    restart finds nothing new and the table is unchanged."""
-    run = StreamRun(run_dir(spark, "stream-restart"))
+    """Run the portfolio job (its table and its changelog), stop, and restart
+    it from its checkpoints: committed batches are not processed again, so
+    the table and the changelog are those of one uninterrupted run."""
+    root = run_dir(spark, "stream-restart")
+    tables, changes = StreamRun(f"{root}/tables"), StreamRun(f"{root}/changelog")
     topics = FileTopics(data_dir)
     for _attempt in range(2):
-        run_slot_tables(spark, topics, run)
-    return _table_or_empty(spark, run.sink("portfolio"), PORTFOLIO, PORTFOLIO_DDL)
+        run_slot_tables(spark, topics, tables)
+        run_batch_fold(spark, topics, changes, "default", {"changelog"})
+    return _table_or_empty(spark, tables.sink("portfolio"), PORTFOLIO, PORTFOLIO_DDL)
 
 
 # --- record-level jobs ------------------------------------------------------------------
