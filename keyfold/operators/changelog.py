@@ -149,13 +149,14 @@ def multiset(events: DataFrame, spec: EntitySpec) -> DataFrame:
     """Live rows of a keyless table with their number of copies.
 
     The count of a row is additions minus removals over the whole log, so
-    order does not matter.  One shuffle on the row columns serves both the
-    removal of redelivered copies and the count.
+    order does not matter.  Redelivered copies are dropped on the record
+    position first (map-side partial aggregation collapses even a record
+    delivered very many times), then the count per row is a partially
+    aggregated sum, so a row repeated very often costs one row per map task.
     """
     fields = spec.field_names
     signed = retract_changelog_rows(events, spec)
-    counted = (signed.repartition(*fields)
-               .dropDuplicates([*fields, *RECORD_ID, "weight"])
+    counted = (signed.dropDuplicates([*RECORD_ID, "weight"])
                .groupBy(*fields).agg(F.sum("weight").alias("copies")))
     return counted.filter(F.col("copies") > 0).select(*fields, F.col("copies").cast("long"))
 

@@ -65,8 +65,7 @@ def running(
     ``"last"`` or ``"max"``.  With ``inclusive`` the current row takes part,
     otherwise only strictly earlier rows do.  ``bucket`` must be monotone in
     ``order`` (a time bucket of the leading timestamp).  With ``drop_copies``
-    rows whose ``order`` equals the previous row's (redelivered copies) are
-    dropped from the result.
+    rows that repeat a key and ``order`` (redelivered copies) count once.
 
     The input feeds two branches (the rows and the bucket summaries).  With
     ``materialize`` it is written once as a Parquet table in the shared work
@@ -74,6 +73,11 @@ def running(
     """
     kb = [*keys, "_bucket"]
     data = df.withColumn("_bucket", bucket)
+    if drop_copies:
+        # Copies share key and position; the partial aggregation of the
+        # de-duplication collapses them before any shuffle, so a record
+        # delivered very many times cannot pile up in one task.
+        data = data.dropDuplicates([*keys, *order])
     if materialize:
         path = run_dir(data.sparkSession, "scan-input")
         data.write.parquet(path)
