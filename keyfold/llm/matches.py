@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str, needs: Column | None = None) -> Column:
     """All leftmost, non-overlapping matches as an array of (start, end, match).
 
     Positions count code points; ``end`` is exclusive.  The pattern must not
-    match an empty string.  A null text gives an empty array.
+    match an empty string.  A null text gives an empty array.  ``needs`` is a cheap
+    test that every text with a match passes; the others aren't searched.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -26,7 +27,8 @@ def located(text: Column, pattern: str) -> Column:
 
     walked = F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")),
                          F.struct(F.lit(0).alias("at"), none.alias("found")), step)["found"]
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    found = text.rlike(pattern) if needs is None else needs & text.rlike(pattern)
+    return F.when(found, walked).otherwise(none)
 
 
 def replaced(text: Column, pattern: str, new) -> Column:

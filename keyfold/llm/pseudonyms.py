@@ -168,7 +168,9 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     columns are ignored.  Keep ``key`` secret: it undoes the pseudonyms.
     """
     text = F.col("text")
+    # Every format has a digit or an at sign.
+    searched = text.rlike("[0-9@]")
+    values = F.when(searched, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(
-        "doc_id", replaced(text, ANY, lambda hit: pseudonym(hit, key)).alias("text"),
-        F.array_compact(F.transform(F.when(text.isNull(), F.array().cast("array<string>")).otherwise(
-            F.regexp_extract_all(text, F.lit(ANY), F.lit(0))), kind)).alias("kinds"))
+        "doc_id", F.when(searched, replaced(text, ANY, lambda hit: pseudonym(hit, key))).otherwise(text).alias("text"),
+        F.array_compact(F.transform(F.coalesce(values, F.array().cast("array<string>")), kind)).alias("kinds"))

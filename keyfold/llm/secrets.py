@@ -84,15 +84,16 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     empty text has none.  Repeated rows stay repeated; other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    assigned = F.filter(located(text, ASSIGNMENT),
+    assigned = F.filter(located(text, ASSIGNMENT, text.contains("=") | text.contains(":")),
                         lambda s: F.length(F.regexp_replace(s["match"], ASSIGNED, "")) >= 6)
     out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
         "doc_id", "text",
-        F.array_sort(F.concat(_kind(assigned, "assign", 1), _kind(located(text, ACCESS_KEY), "access", 2),
+        F.array_sort(F.concat(_kind(assigned, "assign", 1), _kind(located(text, ACCESS_KEY, text.contains("AKIA")), "access", 2),
                               _kind(located(text, HEX), "hex", 3))).alias("known"))
-    found = []
+    # The allow-list holds all strings without a digit.
+    has_digit, found = F.col("text").rlike("[0-9]"), []
     for rank, (name, candidates, window, bits) in enumerate(ENTROPY_CLASSES, 4):
-        found.append(_kind(F.filter(located(F.col("text"), candidates), _random_looking(window, bits)),
+        found.append(_kind(F.filter(located(F.col("text"), candidates, has_digit), _random_looking(window, bits)),
                            f"entropy_{name}", rank))
     return out.select("doc_id", "known", F.array_sort(F.concat("known", *found)).alias("spans"))
 
