@@ -40,8 +40,9 @@ def term_frequencies(docs: DataFrame) -> np.ndarray:
         total = np.zeros(size + 1, np.int64)
         for batch in slices(batches):
             found = _terms(batch)
-            key = np.unique(found.text.astype(np.int64) << TERM_BITS
-                            | (found.hash >> np.uint64(64 - TERM_BITS)).astype(np.int64))
+            key = np.sort(found.text.astype(np.int64) << TERM_BITS
+                          | (found.hash >> np.uint64(64 - TERM_BITS)).astype(np.int64))
+            key = key[np.concatenate(([True], key[1:] != key[:-1]))] if len(key) else key
             total[:size] += np.bincount(key & (size - 1), minlength=size)
             total[size] += batch.num_rows
         at = np.flatnonzero(total)
@@ -189,7 +190,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine:
                 text, terms = int(found.text[at]), index.terms[k]
                 reach = len(terms) + len(terms) // 4
                 region = found.hash[max(bounds[text], at - reach):min(bounds[text + 1], at + WINDOW + reach)]
-                if np.isin(index.answers[k], region).mean() < least_answers:
+                if (index.answers[k][:, None] == region).any(1).mean() < least_answers:
                     continue
                 common = max(common_subsequence(terms, region[i:i + reach + len(terms) // 4])
                              for i in range(0, max(1, len(region) - len(terms) + 1), max(1, len(terms) // 4))) / len(terms)
