@@ -19,8 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Second element of the wrapper array; it cannot be produced by a record that
-# is a single JSON value.
+# Second element of the wrapper array.
 SENTINEL = "~keyfold:end-of-record~"
 
 INT_RANGES = {
@@ -29,6 +28,10 @@ INT_RANGES = {
     "bigint": (-(2**63), 2**63 - 1),
 }
 
+# JSON text of a number, or of a numeric string, with a fraction other than zero.  The
+# cast to a decimal could round such a fraction away.
+FRACTION = '^"?[^eE"]*[.][0-9]*[1-9][0-9]*[ ]*"?$'
+
 INTEGER_TYPES = (T.IntegerType, T.LongType, T.ShortType)
 
 
@@ -37,6 +40,16 @@ def wrap_record(text: str) -> str:
     return f"""try_parse_json(concat('[', {text}, ',"{SENTINEL}"]'))"""
 
 
+def closes_early(text: str) -> str:
+    """True when the record holds the sentinel itself, to end the array before its own end.
+
+    Such a record doesn't parse as the member of an object: no text after a first value
+    fits both wrappers.  ``char`` stands for the braces, which the query template reserves.
+    """
+    return (f"""coalesce(contains({text}, '{SENTINEL}')"""
+            f""" AND try_parse_json(concat(char(123), '"r":', {text}, char(125))) IS NULL, false)""")
+
+
 def is_single_value(wrapped: str) -> str:
     """True when the wrapped record held exactly one JSON value."""
     return (f"coalesce({wrapped} IS NOT NULL"
@@ -72,8 +85,9 @@ def whole_number(m: str, t: str) -> str:
 
 
 def wide_number(m: str, t: str) -> str:
-    """The other numeric forms (``"123"``, ``7.0``, ``1e2``) as a wide decimal."""
-    return (f"CASE WHEN {t} IN ('STRING', 'DOUBLE') OR startswith({t}, 'DECIMAL') "
+    """The other numeric forms (``"123"``, ``7.0``, ``1e2``) as a wide decimal; null for a fraction."""
+    return (f"CASE WHEN ({t} IN ('STRING', 'DOUBLE') OR startswith({t}, 'DECIMAL')) "
+            f"AND NOT to_json({m}) RLIKE '{FRACTION}' "
             f"THEN try_variant_get({m}, '$', 'decimal(38,9)') END")
 
 

@@ -173,7 +173,15 @@ def retract_changelog_rows(events: DataFrame, spec: EntitySpec) -> DataFrame:
                          F.inline(F.filter(F.array(minus, plus), lambda x: x.isNotNull())))
 
 
+#: Copies made of one row at a time, so that no long array is built.
+COPY_BLOCK = 10_000
+
+
 def expand_copies(counted: DataFrame, copies: str = "copies") -> DataFrame:
     """Repeat each row ``copies`` times (a multiset as plain rows)."""
     cols = [c for c in counted.columns if c != copies]
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))).alias("_n")).drop("_n")
+    left = F.col(copies).cast("long") - F.col("_block") * COPY_BLOCK
+    blocks = counted.where(F.col(copies) > 0).select("*", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col(copies) - 1) / COPY_BLOCK))).alias("_block"))
+    return blocks.select(*cols, F.explode(F.sequence(
+        F.lit(1).cast("long"), F.least(left, F.lit(COPY_BLOCK)))).alias("_n")).drop("_n")

@@ -85,10 +85,11 @@ def decode_sql(spec: EntitySpec, any_op: bool = False, source: str = "{raw}") ->
 
     return f"""
 WITH s1 AS (
-  SELECT {_KEEP}, is_valid_utf8({text}) AS _utf8, {J.wrap_record(text)} AS _w
+  SELECT {_KEEP}, is_valid_utf8({text}) AS _utf8, {J.wrap_record(text)} AS _w,
+         {J.closes_early(text)} AS _early
   FROM {source}
 ), s2 AS (
-  SELECT {_KEEP}, _utf8, {J.is_single_value('_w')} AS _single,
+  SELECT {_KEEP}, _utf8, ({J.is_single_value('_w')} AND NOT _early) AS _single,
          try_variant_get(_w, '$[0]', '{ENVELOPE_TYPE}') AS _e
   FROM s1
 ), s3 AS (

@@ -78,9 +78,10 @@ def publish_portfolio_changelog(spark: SparkSession, data_dir: str,
     return write_table(out, run_dir(spark, "topic-portfolio"))
 
 
-def labelled_console_output(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+def labelled_console_output(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """Each input's changelog and the portfolio changelog under a label, as a
-    console sink prints them (``show=True`` prints them too)."""
+    console sink prints them.  With ``show`` every row is printed, one partition
+    at a time."""
     from keyfold.plans import portfolio as PF
     from keyfold.plans import tables as TB
 
@@ -97,6 +98,7 @@ def labelled_console_output(spark: SparkSession, data_dir: str, show: bool = Fal
                         F.to_json(F.struct(*payload), E.JSON_OPTIONS).alias("row"),
                         "topic", "partition", "offset", "timestamp")
         if show:
-            lab.show(truncate=False)
+            for r in lab.toLocalIterator():
+                print(f"{label}> {r['kind']} {r['clientId']} {r['row']}")
         out = lab if out is None else out.unionByName(lab)
     return out

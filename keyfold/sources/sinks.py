@@ -21,6 +21,29 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
 
 
+def table_buckets(spark: SparkSession, path: str) -> int:
+    """Bucket count of the table at ``path``.
+
+    The first call settles it from the session and leaves it beside the table, as
+    an empty folder ``_buckets=N``; later sessions may have other settings.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm_path(f"{path}/_buckets=*"))
+    if found:
+        return int(found[0].getPath().getName().split("=")[1])
+    buckets = default_buckets(spark)
+    fs.mkdirs(jvm_path(f"{path}/_buckets={buckets}"))
+    return buckets
+
+
+def bucketed_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of the bucketed table at ``path``; None while no bucket has been written."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return spark.read.parquet(f"{path}/data") if fs.globStatus(jvm_path(f"{path}/data/_bucket=*")) else None
+
+
 def write_keyed_table(df: DataFrame, path: str, key: list[str] | tuple[str, ...],
                       buckets: int | None = None, name: str | None = None) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` and return it read back."""
@@ -47,7 +70,7 @@ def hash_bucket(key: list[str], buckets: int):
 
 
 def upsert_keyed_table(spark: SparkSession, changes: DataFrame, path: str, key: list[str],
-                       columns: list[str], batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
+                       columns: list[str], batch_id: int, buckets: int | None = None) -> None:
     """Apply ``changes`` (``columns`` plus boolean ``_live``) to the table at
     ``path``: live rows are upserted, the others delete their key.
 
@@ -61,12 +84,14 @@ def upsert_keyed_table(spark: SparkSession, changes: DataFrame, path: str, key:
     jvm_fs = spark._jvm.org.apache.hadoop.fs
     hconf = spark._jsc.hadoopConfiguration()
     stage = f"{path}/_staging/batch={batch_id}"
+    buckets = buckets or table_buckets(spark, path)
     fs = jvm_fs.Path(stage).getFileSystem(hconf)
     if not fs.exists(jvm_fs.Path(f"{stage}/_SUCCESS")):
         upd = changes.select(*columns, "_live").withColumn("_bucket", hash_bucket(key, buckets))
-        if fs.exists(jvm_fs.Path(f"{path}/data")):
+        old = bucketed_rows(spark, path)
+        if old is not None:
             touched = upd.select("_bucket").distinct()
-            cur = spark.read.parquet(f"{path}/data").join(touched, "_bucket", "left_semi")
+            cur = old.join(touched, "_bucket", "left_semi")
             kept = cur.join(upd.select(*key), key, "left_anti")
             content = kept.select(*columns, "_live", "_bucket").unionByName(upd)
         else:
@@ -80,7 +105,7 @@ def upsert_keyed_table(spark: SparkSession, changes: DataFrame, path: str, key:
 
 def replace_groups(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str,
                    key: list[str], columns: list[str], batch_id: int,
-                   buckets: int = DEFAULT_BUCKETS) -> None:
+                   buckets: int | None = None) -> None:
     """Replace every row of the keys in ``keys`` by ``rows`` (which may hold
     several rows per key, or none).  A key left without rows keeps one
     ``_live`` = false marker row, so its bucket is still rewritten; the
@@ -88,6 +113,7 @@ def replace_groups(spark: SparkSession, rows: DataFrame, keys: DataFrame, path:
     jvm_fs = spark._jvm.org.apache.hadoop.fs
     hconf = spark._jsc.hadoopConfiguration()
     stage = f"{path}/_staging/batch={batch_id}"
+    buckets = buckets or table_buckets(spark, path)
     fs = jvm_fs.Path(stage).getFileSystem(hconf)
     if not fs.exists(jvm_fs.Path(f"{stage}/_SUCCESS")):
         live = rows.select(*columns, F.lit(True).alias("_live"))
@@ -95,9 +121,10 @@ def replace_groups(spark: SparkSession, rows: DataFrame, keys: DataFrame, path:
                        for c in columns]
         markers = keys.select(*marker_cols, F.lit(False).alias("_live"))
         new = live.unionByName(markers).withColumn("_bucket", hash_bucket(key, buckets))
-        if fs.exists(jvm_fs.Path(f"{path}/data")):
+        old = bucketed_rows(spark, path)
+        if old is not None:
             touched = new.select("_bucket").distinct()
-            cur = spark.read.parquet(f"{path}/data").join(touched, "_bucket", "left_semi")
+            cur = old.join(touched, "_bucket", "left_semi")
             kept = cur.join(keys.select(*key), key, "left_anti")
             content = kept.select(*columns, "_live", "_bucket").unionByName(new)
         else:
@@ -111,11 +138,8 @@ def replace_groups(spark: SparkSession, rows: DataFrame, keys: DataFrame, path:
 
 def read_keyed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
     """The live rows of a table kept by ``upsert_keyed_table`` (None if empty)."""
-    jvm_fs = spark._jvm.org.apache.hadoop.fs
-    p = jvm_fs.Path(f"{path}/data")
-    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
-        return None
-    return spark.read.parquet(f"{path}/data").filter(F.col("_live")).select(*columns)
+    rows = bucketed_rows(spark, path)
+    return None if rows is None else rows.filter(F.col("_live")).select(*columns)
 
 
 def console(df: DataFrame, label: str) -> DataFrame:
@@ -126,5 +150,5 @@ def console(df: DataFrame, label: str) -> DataFrame:
 def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append"):
     """Print a stream to the console under a label, batch by batch."""
     return (console(df, label).writeStream.format("console")
-            .option("truncate", "false").outputMode(output_mode)
+            .option("truncate", "false").option("numRows", 2**31 - 1).outputMode(output_mode)
             .option("checkpointLocation", checkpoint).start())

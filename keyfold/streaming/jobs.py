@@ -31,7 +31,7 @@ from keyfold.operators import decode as D
 from keyfold.operators import encode as E
 from keyfold.operators import portfolio as P
 from keyfold.session import run_dir
-from keyfold.sources.sinks import default_buckets, read_keyed_table, replace_groups, upsert_keyed_table
+from keyfold.sources.sinks import read_keyed_table, replace_groups, table_buckets, upsert_keyed_table
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, spread
 from keyfold.spec import CLIENTS, PORTFOLIO_COLUMNS, PORTFOLIO_INPUTS, EntitySpec
 from keyfold.streaming.fold import PORTFOLIO_DDL, fold_input, fold_stream, parse_rows
@@ -447,7 +447,7 @@ def run_keyless(spark: SparkSession, topics, run: StreamRun, log_buckets: int |
     """
     from keyfold.spec import PAYMENTS_KEYLESS
 
-    log_buckets = log_buckets or default_buckets(spark)
+    log_buckets = log_buckets or table_buckets(spark, run.sink("keyless-log"))
     raw = _raw_union(spark, topics, run)
     logs = {s: run.sink(f"log:{spec.topic}") for s, spec in PORTFOLIO_INPUTS}
     out_cols = KEYLESS_COLUMNS
@@ -455,7 +455,7 @@ def run_keyless(spark: SparkSession, topics, run: StreamRun, log_buckets: int |
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
-        touched = []
+        touched, schemas = [], {}
         for s, spec in PORTFOLIO_INPUTS:
             ev = D.kept_events(D.decode_records(batch.filter(F.col("topic") == spec.topic), spec), spec)
             clients = F.filter(F.array_distinct(F.array(F.col("clientId"), F.col("old_clientId"))),
@@ -464,12 +464,13 @@ def run_keyless(spark: SparkSession, topics, run: StreamRun, log_buckets: int |
             (rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
              .parquet(f"{logs[s]}/batch_id={batch_id}"))
             touched.append(rows.select("_client", "_bucket"))
+            schemas[s] = rows.schema
         keys = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct().persist()
         buckets = [r["_bucket"] for r in keys.select("_bucket").distinct().collect()]
 
         def history(s):
             # Only the touched buckets are read (partition pruning).
-            log = spark.read.parquet(logs[s]).filter(F.col("_bucket").isin(buckets))
+            log = spark.read.schema(schemas[s]).parquet(logs[s]).filter(F.col("_bucket").isin(buckets))
             return log.join(keys, ["_client", "_bucket"], "left_semi")
 
         com_spec = SLOT_SPECS["company"]
