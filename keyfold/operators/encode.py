@@ -83,18 +83,6 @@ def partition_of(key_bytes: Column, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key_bytes), F.lit(partitions)).cast("int")
 
 
-def to_records(events: DataFrame, topic: str, key: Column, value: Column,
-               partitions: int) -> DataFrame:
-    """Topic records ``topic, partition, key, value`` (value as UTF-8 bytes)."""
-    return events.select(
-        F.lit(topic).alias("topic"),
-        partition_of(key, partitions).alias("partition"),
-        key.alias("key"),
-        F.encode(value, "UTF-8").alias("value"),
-        *[c for c in events.columns if c.startswith("_order")],
-    )
-
-
 def assign_offsets(records: DataFrame, order: list[str]) -> DataFrame:
     """Give each record an offset that increases with ``order`` inside its
     partition: a distributed range sort, then ids that grow across the sorted

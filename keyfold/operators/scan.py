@@ -11,7 +11,7 @@ with the record timestamp, so buckets are contiguous runs of the order):
 
 1. one shuffle on ``(key, bucket)`` feeds a window that computes the running
    value inside each bucket;
-2. the last running value of each bucket forms a small summary, and a window
+2. an aggregation gives each bucket's value as a small summary, and a window
    over the summaries (one row per key and bucket) gives each bucket the value
    carried in from all earlier buckets;
 3. the carry is joined back on ``(key, bucket)``; the big side is already
@@ -43,6 +43,11 @@ def _fold(how: str, c: Column, w: Window) -> Column:
     raise ValueError(how)
 
 
+def _whole(how: str, c: Column, order: list[str]) -> Column:
+    """The fold over all rows of a group, as an aggregate."""
+    return F.max(c) if how == "max" else F.max_by(c, F.when(c.isNotNull(), F.struct(*order)))
+
+
 def _combine(how: str, inside: Column, carried: Column) -> Column:
     if how == "last":
         return F.coalesce(inside, carried)
@@ -84,27 +89,16 @@ def running(
         data = data.sparkSession.read.parquet(path)
     end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    w_all = Window.partitionBy(*kb).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    w_lag = Window.partitionBy(*kb).orderBy(*order)
-
     inside = data.select(
-        "*",
-        *[_fold(how, F.col(src), w_in).alias(f"_in_{out}") for out, (how, src) in folds.items()],
-        *[_fold(how, F.col(src), w_all).alias(f"_tot_{out}") for out, (how, src) in folds.items()],
-        (F.lag(F.struct(*order)).over(w_lag) == F.struct(*order)).alias("_copy"),
-        F.row_number().over(w_lag).alias("_rn"),
-    )
-    # One summary row per (key, bucket): the fold over the whole bucket.
-    summary = inside.filter(F.col("_rn") == 1).select(
-        *kb, *[F.col(f"_tot_{out}") for out in folds])
+        "*", *[_fold(how, F.col(src), w_in).alias(f"_in_{out}") for out, (how, src) in folds.items()])
+    # One summary row per (key, bucket), partially aggregated before its shuffle.
+    summary = data.groupBy(*kb).agg(
+        *[_whole(how, F.col(src), order).alias(f"_tot_{out}") for out, (how, src) in folds.items()])
     w_carry = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *kb, *[_fold(how, F.col(f"_tot_{out}"), w_carry).alias(f"_carry_{out}")
                for out, (how, _src) in folds.items()])
     joined = inside.join(carry, kb, "left")
-    if drop_copies:
-        joined = joined.filter(~F.coalesce(F.col("_copy"), F.lit(False)))
     return joined.select(
         *df.columns,
         *[_combine(how, F.col(f"_in_{out}"), F.col(f"_carry_{out}")).alias(out)

@@ -14,9 +14,10 @@ from keyfold.operators.decode import POSITION, RECORD_ID
 from keyfold.operators.portfolio import join_snapshots
 from keyfold.operators.scan import running, time_bucket
 from keyfold.plans import inputs as I
+from keyfold.plans.catalog import load_specs
 from keyfold.session import run_dir
 from keyfold.sources.sinks import write_keyed_table
-from keyfold.spec import CLIENTS, COMPANIES, COMPANY_LINKS, PAYMENTS, PAYMENTS_KEYLESS, EntitySpec
+from keyfold.spec import CLIENTS, COMPANIES, PAYMENTS, PAYMENTS_KEYLESS, EntitySpec
 
 
 def current_rows(spark: SparkSession, data_dir: str, spec: EntitySpec, **window) -> DataFrame:
@@ -45,8 +46,8 @@ def payment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_link_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company rows keyed by the (clientId, companyId) pair."""
-    return current_rows(spark, data_dir, COMPANY_LINKS)
+    """Company rows under the key that ``company_links`` declares in ``table_specs``."""
+    return current_rows(spark, data_dir, load_specs(spark, data_dir)["company_links"])
 
 
 def _changelog(spark: SparkSession, data_dir: str, spec: EntitySpec) -> DataFrame:

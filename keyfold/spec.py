@@ -123,15 +123,10 @@ PAYMENTS = EntitySpec(
     group_id="payments-group",
 )
 
-# Payments read as a keyless table (a multiset of rows) and companies keyed by
-# the (client, company) pair.
+# Payments read as a keyless table (a multiset of rows).
 PAYMENTS_KEYLESS = EntitySpec(
     "payments_keyless", "payments", PAYMENTS.fields, (), group_id="payments-group"
 )
-COMPANY_LINKS = EntitySpec(
-    "company_links", "companies", COMPANIES.fields, ("clientId", "companyId"),
-    group_id="companies-group",
-)
 
 # Slot name of each portfolio input, in the order the portfolio joins them.
 PORTFOLIO_INPUTS = (("client", CLIENTS), ("company", COMPANIES), ("payment", PAYMENTS))

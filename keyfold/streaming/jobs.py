@@ -12,7 +12,7 @@ or repeating rows:
 
 Current-state jobs (snapshots, slot state) use a streaming ``max_by``
 aggregation keyed by clientId: positions decide, so any arrival order gives
-the same table.  Per-event jobs use the ordered fold of ``streaming.fold``.
+the same table.  Per-event jobs use the micro-batch fold of ``streaming.microbatch``.
 
 Each ``stream_*`` function runs its job until the topics are drained
 (``availableNow``) and returns the sink read back as a DataFrame.
@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.kinds import DELETE, INSERT, UPDATE_AFTER
 from keyfold.operators import changelog as C
 from keyfold.operators import decode as D
 from keyfold.operators import encode as E
@@ -34,11 +33,11 @@ from keyfold.session import run_dir
 from keyfold.sources.sinks import read_keyed_table, replace_groups, table_buckets, upsert_keyed_table
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, spread
 from keyfold.spec import CLIENTS, PORTFOLIO_COLUMNS, PORTFOLIO_INPUTS, EntitySpec
-from keyfold.streaming.fold import PORTFOLIO_DDL, fold_input, fold_stream, parse_rows
 
 SLOTS = [s for s, _spec in PORTFOLIO_INPUTS]
 SLOT_SPECS = dict(PORTFOLIO_INPUTS)
 PORTFOLIO = [n for n, _t in PORTFOLIO_COLUMNS]
+PORTFOLIO_DDL = ", ".join(f"{n} {t.simpleString()}" for n, t in PORTFOLIO_COLUMNS)
 
 # Presets: how events become slot updates.  "default" applies deletes and
 # splits key changes; the two others reproduce the original jobs.
@@ -115,41 +114,6 @@ def _input_ddl(spec: EntitySpec) -> str:
     return f"clientId int, kind string, {payload}, topic string, partition int, offset bigint, timestamp timestamp"
 
 
-def run_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs: set[str],
-             slots: list[str] | None = None, publish: str | None = None,
-             partitions: int = 8) -> None:
-    """Run the ordered fold until the topics are drained, writing one sink
-    per output (``changelog``, ``history``, ``input:<slot>``) and, with
-    ``publish``, the changelog as JSON topic records."""
-    slots = slots or SLOTS
-    events = fold_input(stream_touches(spark, topics, run, preset, slots))
-    rows = fold_stream(events, slots, outputs)
-    payload_ddl = {s: ", ".join(f"{n} {SLOT_SPECS[s].dtype(n).simpleString()}"
-                                for n in ["clientId", *SLOT_SPECS[s].payload_names]) for s in slots}
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        if "changelog" in outputs:
-            chg = parse_rows(batch, "changelog", PORTFOLIO_DDL)
-            write_batch(chg, run.sink("changelog"), batch_id)
-            if publish:
-                write_batch(publish_records(batch, publish, batch_id, partitions),
-                            run.sink("published"), batch_id)
-        if "history" in outputs:
-            write_batch(parse_rows(batch, "history", PORTFOLIO_DDL, with_kind=False),
-                        run.sink("history"), batch_id)
-        if "input" in outputs:
-            for s in slots:
-                write_batch(parse_rows(batch, f"input:{s}", payload_ddl[s]), run.sink(f"input:{s}"),
-                            batch_id)
-        batch.unpersist()
-
-    q = (rows.writeStream.foreachBatch(sink)
-         .option("checkpointLocation", run.checkpoint)
-         .trigger(availableNow=True).start())
-    _await(q)
-
-
 def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs: set[str],
                    slots: list[str] | None = None, publish: str | None = None,
                    partitions: int = 8) -> None:
@@ -204,27 +168,6 @@ def publish_envelopes(env: DataFrame, topic: str, batch_id: int, partitions: int
         "key", "value")
 
 
-def publish_records(batch: DataFrame, topic: str, batch_id: int, partitions: int) -> DataFrame:
-    """Changelog rows of one batch as keyed JSON change events.  Offsets grow
-    with the batch id and, inside a batch, with the event position."""
-    chg = batch.filter(F.col("sink") == "changelog")
-    row_t = F.from_json("row", PORTFOLIO_DDL)
-    prev_t = F.from_json("prev", PORTFOLIO_DDL)
-    before = F.when(F.col("kind") == INSERT, F.lit(None)).otherwise(prev_t)
-    after = F.when(F.col("kind") == DELETE, F.lit(None)).otherwise(row_t)
-    op = F.when(F.col("kind") == INSERT, "c").when(F.col("kind") == UPDATE_AFTER, "u").otherwise("d")
-    key = F.encode(F.to_json(F.struct(F.col("clientId"))), "UTF-8")
-    recs = chg.select(
-        F.lit(topic).alias("topic"), E.partition_of(key, partitions).alias("partition"),
-        key.alias("key"), F.encode(E.envelope_json(before, after, op), "UTF-8").alias("value"),
-        "ts_us", F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("offset").alias("_o"))
-    w = Window.partitionBy("partition").orderBy("ts_us", "_t", "_p", "_o")
-    return recs.select(
-        "topic", "partition",
-        (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.row_number().over(w)).alias("offset"),
-        "key", "value")
-
-
 def _fold_job(spark: SparkSession, data_dir: str, name: str, preset: str, outputs: set[str],
               slots: list[str] | None = None, publish: str | None = None) -> StreamRun:
     run = StreamRun(run_dir(spark, name))

@@ -56,7 +56,6 @@ def restarted(spark, small_dir):
     root = tempfile.mkdtemp(prefix="keyfold-run-")
     runs = {
         "fold": SJ.StreamRun(f"{root}/fold", max_files_per_trigger=1),
-        "pandas_fold": SJ.StreamRun(f"{root}/pandas-fold", max_files_per_trigger=1),
         "slots": SJ.StreamRun(f"{root}/slots", max_files_per_trigger=1),
         "keyless": SJ.StreamRun(f"{root}/keyless", max_files_per_trigger=1),
     }
@@ -64,7 +63,6 @@ def restarted(spark, small_dir):
         split_topics(small_dir, dst, CHUNKS, upto=upto)
         topics = FileTopics(dst)
         SJ.run_batch_fold(spark, topics, runs["fold"], "default", {"changelog", "history", "input"})
-        SJ.run_fold(spark, topics, runs["pandas_fold"], "default", {"changelog"})
         SJ.run_slot_tables(spark, topics, runs["slots"])
         SJ.run_keyless(spark, topics, runs["keyless"])
     return runs
@@ -78,12 +76,6 @@ def test_changelog_and_history_survive_restart(spark, small_dir, restarted):
     assert counter(hist) == counter(PF.portfolio_history(spark, small_dir), hist.columns)
 
 
-def test_pandas_state_fold_over_batches(spark, small_dir, restarted):
-    run = restarted["pandas_fold"]
-    chg = SJ.read_appended(spark, run.sink("changelog"), SJ.CHANGELOG_DDL)
-    assert counter(chg) == counter(PF.portfolio_changelog(spark, small_dir), chg.columns)
-
-
 def test_input_taps_equal_normalized_changelogs(spark, small_dir, restarted):
     run = restarted["fold"]
     for slot, fn in [("client", TB.client_normalized_changelog),
