@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -92,6 +93,21 @@ def test_benchmark_passages_are_found(spark, odd_docs, prose):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in prose[:5]} | {(800, prose[0][0])}
 
 
+def test_word_encoder_gives_the_ids_of_whole_texts(tokenizers):
+    from tokenizers import Tokenizer
+
+    name = os.path.join(tokenizers, "word_bpe_49k.json")
+    with open(name, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    odd = ["", " ", "It's 'quoted'. DON'T's' 's.", "…!a…! a.…", "x≮= ≠!", "ΟΔΟΣ. ΟΔΟΣ", "İstanbul, I É!", "A1.5% ²! Ⅷ.",
+           "tab\tnew\r\nline x\u00a0y.", "中文。中文! 字,字", "<|endoftext|>. [UNK]! <s>, </s>! <S> </S>.", "a\u0301! e.\u0301"]
+    rng, pool = random.Random(1), "aZé1 .,'!…#\n\t²Σßś中<>=|_-s/\u0301"
+    odd += ["".join(rng.choices(pool, k=rng.randrange(1, 40))) for _ in range(3000)]
+    exact = Tokenizer.from_file(name)
+    for text, ids in zip(odd, encoder.encode(odd), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_match_the_tokenizer(spark, odd_docs, prose, tokenizers):
     from tokenizers import Tokenizer
 
