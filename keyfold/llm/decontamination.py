@@ -1,28 +1,34 @@
 """Find benchmark passages in documents by latent semantic retrieval.
 
 The benchmark's passages become TF-IDF vectors, with document frequencies from the
-whole corpus, and a distributed randomised SVD gives them a latent space.  Windows
-of every document are projected into it and compared with all passages by cosine.
+whole corpus.  Each block of passages gets a latent space of its own by SVD, which
+spans all of them, so that a verbatim copy is as close however large the benchmark is.
+Windows of every document are projected into each space and compared by cosine.
 Candidates are then checked word by word: the longest common subsequence must cover
 most of the passage, and the passage's rarest words, its likely answer, must occur.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.common import added, slices, text_buffer
+from keyfold.llm.common import slices, stored, text_buffer
 from keyfold.llm.textbytes import NON_ALNUM, Words, words
 
 #: Hashed terms of the corpus-wide document frequencies.
 TERM_BITS = 18
 WINDOW, STEP = 32, 16
+#: Passages that share a latent space, and bytes of passage indexes that a task holds at once.
+BLOCK, INDEX_BYTES = 128, 64 << 20
 
 
 def _terms(batch: pa.RecordBatch) -> Words:
@@ -55,44 +61,10 @@ def term_frequencies(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def randomised_basis(rows: DataFrame, columns: int, rank: int, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors (columns by rank) of a sparse matrix.
-
-    ``rows`` has ``at`` and ``value`` arrays, one row each.  Every round multiplies a
-    small random block by the matrix and its transpose, as partial sums of the tasks.
-    """
-    spark = rows.sparkSession
-    width = rank + 8
-    block = np.random.default_rng(3).standard_normal((columns, width))
-    for _ in range(rounds + 1):
-        shared = spark.sparkContext.broadcast(np.linalg.qr(block)[0])
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            basis, total, touched = shared.value, np.zeros((columns, width)), np.zeros(columns, bool)
-            for batch in batches:
-                for at, value in zip(batch.column("at"), batch.column("value")):
-                    at, value = at.values.to_numpy(), value.values.to_numpy()
-                    total[at] += np.outer(value, value @ basis[at])
-                    touched[at] = True
-            at = np.flatnonzero(touched)
-            lists = pa.ListArray.from_arrays(np.arange(0, width * len(at) + 1, width, dtype=np.int32),
-                                             pa.array(total[at].ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), lists], ["column", "sums"])
-
-        parts = rows.mapInArrow(run, "column int, sums array<double>").repartition("column").mapInArrow(
-            added, "column int, sums array<double>").toPandas()
-        block = np.zeros((columns, width))
-        block[parts["column"]] = np.stack(parts["sums"])
-        shared.unpersist()
-    vectors, values, _ = np.linalg.svd(block, full_matrices=False)
-    keep = values[:rank] > 1e-9 * max(values[0], 1e-300)
-    return vectors[:, :rank][:, keep]
-
-
 @dataclass
 class Passages:
-    """The benchmark, ready for search: ``vocabulary`` holds the sorted hashes of its terms,
-    ``terms`` each passage's word hashes in order, ``answers`` its rarest ones, and
+    """A block of the benchmark, ready for search: ``vocabulary`` holds the sorted hashes of its
+    terms, ``terms`` each passage's word hashes in order, ``answers`` its rarest ones, and
     ``basis`` the weighted latent vector of each term."""
 
     ids: list[int]
@@ -103,30 +75,53 @@ class Passages:
     latent: np.ndarray
 
 
-def prepared(docs: DataFrame, benchmark: DataFrame, rank: int) -> tuple[Passages, np.ndarray]:
-    """Index the benchmark and return it with the inverse document frequencies."""
-    spark = docs.sparkSession
-    items = (benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-             .where("item_id IS NOT NULL AND text IS NOT NULL").distinct().toPandas())
-    found = _terms(pa.RecordBatch.from_pandas(items[["text"]].astype("string[pyarrow]"))) if len(items) else None
-    terms = [found.hash[found.text == i] for i in range(len(items))]
-    used = [i for i, t in enumerate(terms) if len(t)]
-    ids, terms = items["item_id"].iloc[used].tolist(), [terms[i] for i in used]
-    frequency = term_frequencies(docs)
-    rarity = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.1
-    vocabulary = np.unique(np.concatenate(terms)) if terms else np.zeros(0, np.uint64)
+def indexed(ids: list[int], terms: list[np.ndarray], rarity: np.ndarray) -> Passages:
+    """Index one block of passages, each with a word at least."""
+    vocabulary = np.unique(np.concatenate(terms))
     weights = rarity[(vocabulary >> np.uint64(64 - TERM_BITS)).astype(int)]
-    places = [np.unique(np.searchsorted(vocabulary, t), return_counts=True) for t in terms]
-    vectors = [(at, n * weights[at] / np.linalg.norm(n * weights[at])) for at, n in places]
-    if not terms:
-        return Passages([], [], [], vocabulary, np.zeros((1, 1)), np.zeros((0, 1))), rarity
-    rows = spark.createDataFrame([(a.tolist(), v.tolist()) for a, v in vectors], "at array<int>, value array<double>")
-    basis = randomised_basis(rows, len(vocabulary), min(rank, len(terms)))
-    latent = np.array([v @ basis[a] for a, v in vectors])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    answers = [vocabulary[a[np.argsort(-weights[a], kind="stable")[:5]]] for a, _ in places]
+    rows = np.zeros((len(terms), len(vocabulary)))
+    for row, passage in zip(rows, terms):
+        np.add.at(row, np.searchsorted(vocabulary, passage), 1)
+    rows *= weights
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    _, values, vectors = np.linalg.svd(rows, full_matrices=False)
+    basis = vectors[values > 1e-9 * values[0]].T
+    latent = rows @ basis
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    answers = []
+    for row in rows:
+        at = np.flatnonzero(row)
+        answers.append(vocabulary[at[np.argsort(-weights[at], kind="stable")[:5]]])
     weighted = np.vstack((basis * weights[:, None], np.zeros((1, basis.shape[1]))))
-    return Passages(ids, terms, answers, vocabulary, weighted.astype(np.float32), latent.astype(np.float32)), rarity
+    return Passages(ids, terms, answers, vocabulary, weighted.astype(np.float32), latent.astype(np.float32))
+
+
+def passage_blocks(benchmark: DataFrame, rarity: Broadcast) -> DataFrame:
+    """``passages``, the pickled index of each block, and its ``size`` in bytes."""
+    items = stored(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+                   .where("item_id IS NOT NULL AND text IS NOT NULL").distinct(), "passages")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            data = pickle.dumps(indexed(ids[:BLOCK], terms[:BLOCK], rarity.value))
+            del ids[:BLOCK], terms[:BLOCK]
+            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary()), pa.array([len(data)])], ["passages", "size"])
+
+        ids, terms = [], []
+        for batch in slices(batches):
+            found = _terms(batch)
+            bounds = np.searchsorted(found.text, np.arange(batch.num_rows + 1))
+            for i, item in enumerate(batch.column("item_id").to_pylist()):
+                if bounds[i] < bounds[i + 1]:
+                    ids.append(item)
+                    terms.append(found.hash[bounds[i]:bounds[i + 1]])
+            while len(ids) >= BLOCK:
+                yield block()
+        if ids:
+            yield block()
+
+    return stored(items.repartition(1 + items.count() // (16 * BLOCK)).mapInArrow(run, "passages binary, size long")
+                  .withColumn("block", F.monotonically_increasing_id()), "passage-blocks")
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -138,24 +133,36 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def candidates(found: Words, index: Passages, rarity: np.ndarray, least_cosine: float) -> Iterator[tuple[int, int, float]]:
-    """First word of each window close to a passage, the passage, and their cosine."""
-    if not len(found) or not index.ids:
-        return
-    at = np.minimum(np.searchsorted(index.vocabulary, found.hash), len(index.vocabulary) - 1)
-    shared = index.vocabulary[at] == found.hash
+@dataclass
+class Windows:
+    """Overlapping windows over the words of many texts: first word, end, and norm of the TF-IDF
+    vector; ``square`` is the squared weight of each word."""
+
+    start: np.ndarray
+    end: np.ndarray
+    norm: np.ndarray
+    square: np.ndarray
+
+
+def windows(found: Words, rarity: np.ndarray) -> Windows:
     square = rarity[(found.hash >> np.uint64(64 - TERM_BITS)).astype(int)] ** 2
     total = np.concatenate(([0], np.cumsum(square)))
-    common = np.concatenate(([0], np.cumsum(np.where(shared, square, 0))))
     # Windows start anew in each text; the last one of a text may be shorter.
     first = np.searchsorted(found.text, found.text, "left") if len(found) < 2 else np.maximum.accumulate(
         np.where(np.concatenate(([True], found.text[1:] != found.text[:-1])), np.arange(len(found)), 0))
     start = np.flatnonzero((np.arange(len(found)) - first) % STEP == 0)
     end = np.minimum(start + WINDOW, np.searchsorted(found.text, found.text[start], "right"))
-    norm = np.sqrt(total[end] - total[start])
+    return Windows(start, end, np.sqrt(total[end] - total[start]), square)
+
+
+def candidates(found: Words, cut: Windows, index: Passages, least_cosine: float) -> Iterator[tuple[int, int, float]]:
+    """First word of each window close to a passage, the passage, and their cosine."""
+    at = np.minimum(np.searchsorted(index.vocabulary, found.hash), len(index.vocabulary) - 1)
+    shared = index.vocabulary[at] == found.hash
+    common = np.concatenate(([0], np.cumsum(np.where(shared, cut.square, 0))))
     # No passage can be closer to a window than the share of its weight in known terms.
-    near = np.sqrt(np.maximum(common[end] - common[start], 0)) >= least_cosine * norm
-    start, end, norm = start[near], end[near], norm[near]
+    near = np.sqrt(np.maximum(common[cut.end] - common[cut.start], 0)) >= least_cosine * cut.norm
+    start, end, norm = cut.start[near], cut.end[near], cut.norm[near]
     row = np.where(shared, at, -1)
     for i in range(0, len(start), 4096):
         a, b = start[i:i + 4096], end[i:i + 4096]
@@ -168,42 +175,66 @@ def candidates(found: Words, index: Passages, rarity: np.ndarray, least_cosine:
             yield int(a[w]), int(k), float(cosine[w, k])
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.4,
-          least_common: float = 0.75, least_answers: float = 0.6) -> DataFrame:
-    """``doc_id``, ``item_id``, ``cosine`` and ``common`` for each benchmark passage that a document holds.
-
-    ``common`` is the share of the passage's words, in order, within a stretch of the
-    document of 1.5 times its length.  One row stands for a document and passage, however
-    often they meet; clean documents have none.  Rows without an id or a text, and
-    passages without a word, match nothing.  Columns besides the ids and texts are ignored.
-    The index grows with the benchmark, not with the documents.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(prepared(docs, benchmark, rank))
+def found_in(docs: DataFrame, blocks: list[bytes], rarity: Broadcast, least_cosine: float, least_common: float,
+             least_answers: float) -> DataFrame:
+    """The rows of ``leaks`` for some blocks of passages, in one pass over the documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, rarity = shared.value
+        indexes = [pickle.loads(b) for b in shared.value]
         for batch in slices(batches):
             found, best = _terms(batch), {}
-            bounds = np.searchsorted(found.text, np.arange(batch.num_rows + 1))
+            if not len(found):
+                continue
+            cut, bounds = windows(found, rarity.value), np.searchsorted(found.text, np.arange(batch.num_rows + 1))
             ids = batch.column("doc_id").to_pylist()
-            for at, k, cosine in candidates(found, index, rarity, least_cosine):
-                text, terms = int(found.text[at]), index.terms[k]
-                reach = len(terms) + len(terms) // 4
-                region = found.hash[max(bounds[text], at - reach):min(bounds[text + 1], at + WINDOW + reach)]
-                if (index.answers[k][:, None] == region).any(1).mean() < least_answers:
-                    continue
-                common = max(common_subsequence(terms, region[i:i + reach + len(terms) // 4])
-                             for i in range(0, max(1, len(region) - len(terms) + 1), max(1, len(terms) // 4))) / len(terms)
-                if common >= least_common:
-                    old = best.get((text, k), (0.0, 0.0))
-                    best[text, k] = max(old[0], cosine), max(old[1], common)
+            for index in indexes:
+                for at, k, cosine in candidates(found, cut, index, least_cosine):
+                    text, terms = int(found.text[at]), index.terms[k]
+                    reach = len(terms) + len(terms) // 4
+                    region = found.hash[max(bounds[text], at - reach):min(bounds[text + 1], at + WINDOW + reach)]
+                    if (index.answers[k][:, None] == region).any(1).mean() < least_answers:
+                        continue
+                    common = max(common_subsequence(terms, region[i:i + reach + len(terms) // 4]) for i in range(
+                        0, max(1, len(region) - len(terms) + 1), max(1, len(terms) // 4))) / len(terms)
+                    if common >= least_common:
+                        key = ids[text], index.ids[k]
+                        old = best.get(key, (0.0, 0.0))
+                        best[key] = max(old[0], cosine), max(old[1], common)
             yield pa.RecordBatch.from_pylist(
-                [{"doc_id": ids[t], "item_id": index.ids[k], "cosine": c, "common": s}
-                 for (t, k), (c, s) in sorted(best.items())],
+                [{"doc_id": d, "item_id": i, "cosine": c, "common": s} for (d, i), (c, s) in sorted(best.items())],
                 pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()),
                            ("common", pa.float64())]))
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .where("doc_id IS NOT NULL AND text IS NOT NULL")
-            .mapInArrow(run, "doc_id long, item_id long, cosine double, common double")
+    rows = stored(docs.mapInArrow(run, "doc_id long, item_id long, cosine double, common double"), "leaks")
+    shared.destroy()
+    return rows
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.4,
+          least_common: float = 0.75, least_answers: float = 0.6) -> DataFrame:
+    """``doc_id``, ``item_id``, ``cosine`` and ``common`` for each benchmark passage that a document holds.
+
+    ``common`` is the share of the passage's words, in order, within a stretch of the
+    document of 1.5 times its length.  One row stands for a document and passage, however
+    often they meet; clean documents have none.  Rows without an id or a text, and
+    passages without a word, match nothing.  Columns besides the ids and texts are ignored.
+    A large benchmark takes several passes over the documents, each with as many blocks of
+    passages as fit a fixed size.
+    """
+    frequency = term_frequencies(docs)
+    rarity = docs.sparkSession.sparkContext.broadcast(np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.1)
+    blocks = passage_blocks(benchmark, rarity)
+    passes, room = [[]], INDEX_BYTES
+    for row in blocks.select("block", "size").orderBy("block").collect():
+        if passes[-1] and row.size > room:
+            passes.append([])
+            room = INDEX_BYTES
+        passes[-1].append(row.block)
+        room -= row.size
+    texts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+             .where("doc_id IS NOT NULL AND text IS NOT NULL"))
+    found = [found_in(texts, [bytes(r.passages) for r in blocks.where(F.col("block").isin(part)).collect()], rarity,
+                      least_cosine, least_common, least_answers) for part in passes]
+    return (reduce(DataFrame.unionAll, found)
             .groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common")))

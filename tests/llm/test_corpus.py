@@ -93,6 +93,20 @@ def test_benchmark_passages_are_found(spark, odd_docs, prose):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in prose[:5]} | {(800, prose[0][0])}
 
 
+def test_a_large_benchmark_is_found_whole(spark, monkeypatch):
+    # Made-up passages, a copy of each in some document.
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(3000)]
+    items = [(i, " ".join(draw.choices(vocabulary, k=30))) for i in range(1200)]
+    docs = [(i, " ".join(draw.choices(vocabulary, k=40) + [t for _, t in items[i::300]])) for i in range(300)]
+    args = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    every = {(i % 300, i) for i, _ in items}
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(*args).collect()} == every
+    # The same in several passes over the documents.
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 8 << 20)
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(*args).collect()} == every
+
+
 def test_word_encoder_gives_the_ids_of_whole_texts(tokenizers):
     from tokenizers import Tokenizer
 
