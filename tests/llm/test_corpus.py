@@ -174,6 +174,15 @@ def test_recurring_lines_stay_once(spark, odd_docs):
         r.text for r in odd_docs.collect())
 
 
+def test_lines_with_changes_in_several_places_recur(spark):
+    line = "dear {} we thank you for your order of {} which leaves our house on {} and will reach you by {} at the latest"
+    rows = [(1, line.format("ann", "tea", "monday", "friday")), (2, line.format("bob", "tea", "sunday", "tuesday")),
+            (3, " ".join(f"w{chr(97 + i)}" if i > 6 else w for i, w in enumerate(line.split())))]
+    rows = [(i, t.replace("dear bob", "dear ann")) for i, t in rows]
+    got = {r.doc_id: r.text for r in templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "", 3: rows[2][1]}
+
+
 def test_pieces_round_trip(spark, odd_docs, prose, tokenizers):
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(prose, SCHEMA))
     got = pieces.encoded(docs, os.path.join(tokenizers, "piece_bpe_32k.model")).collect()
