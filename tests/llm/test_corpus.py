@@ -183,6 +183,13 @@ def test_lines_with_changes_in_several_places_recur(spark):
     assert got == {1: rows[0][1], 2: "", 3: rows[2][1]}
 
 
+def test_short_lines_of_many_documents_stay_once(spark):
+    rows = [(i, f"read more here\n}}\n\npage {i} of ours\nown {chr(97 + i)}") for i in range(6)] + [
+        (i, "seldom seen\nseldom seen\nseldom seen") for i in (7, 8)]
+    got = {r.doc_id: r.text for r in templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: t.replace("read more here\n", "") if 0 < i < 6 else t for i, t in rows}
+
+
 def test_pieces_round_trip(spark, odd_docs, prose, tokenizers):
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(prose, SCHEMA))
     got = pieces.encoded(docs, os.path.join(tokenizers, "piece_bpe_32k.model")).collect()
