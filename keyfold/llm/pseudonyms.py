@@ -22,9 +22,10 @@ EMAIL = r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9])?@(?:[A-Za-z0-9-]+\.)+
 IPV4 = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![0-9-])"
 PHONE = r"(?<![0-9])\+?\d{0,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![0-9])"
-CARD = rf"{_NO_WORD_BEFORE}\d(?:[ -]?\d){{12,18}}{_NO_WORD_AFTER}"
+#: Digit groups that may hold a card number, with others next to it; see ``parts``.
+RUN = rf"{_NO_WORD_BEFORE}\d(?:[ -]?\d){{12,200}}{_NO_WORD_AFTER}(?:[.-]\d{{1,4}}{_NO_WORD_AFTER}){{0,3}}"
 #: All formats; where two fit at one place, the first listed wins.
-ANY = "|".join((EMAIL, IPV4, DATE, CARD, PHONE))
+ANY = "|".join((EMAIL, IPV4, DATE, RUN, PHONE))
 ROUNDS = 6
 _FIRST_DAY, _DAYS = "1900-01-01", 73_049
 
@@ -97,6 +98,28 @@ def is_card(value: Column) -> Column:
     return F.length(digits).between(13, 19) & (check_sum(digits, 1) % 10 == 0)
 
 
+def parts(hit: Column) -> Column:
+    """A match cut into values and what stands between them, in order.
+
+    Only a run of digit groups has several.  At each group the longest card number with
+    a valid check digit is taken, else another format that fits, else the group alone.
+    """
+    def step(state: Column, _: Column) -> Column:
+        rest = state["rest"]
+        cards = F.array(*(F.regexp_extract(rest, rf"^\d(?:[ -]?\d){{{n - 1}}}{_NO_WORD_AFTER}", 0)
+                          for n in range(19, 12, -1)))
+        others = F.array(*(F.regexp_extract(rest, f"^(?:{p})", 0) for p in (PHONE, r"\d+|\D")))
+        dated = F.array(F.regexp_extract(rest, f"^(?:{IPV4}|{DATE})", 0))
+        part = F.get(F.filter(F.concat(dated, F.filter(cards, is_card), others), lambda x: x != ""), F.lit(0))
+        return F.when(rest == "", state).otherwise(F.struct(
+            F.substring(rest, F.length(part) + 1, F.length(rest)).alias("rest"),
+            F.concat(state["out"], F.array(part)).alias("out")))
+
+    start = F.struct(hit.alias("rest"), F.array().cast("array<string>").alias("out"))
+    cut = F.aggregate(F.sequence(F.lit(1), 2 * F.size(F.split(hit, "[^0-9]"))), start, step)["out"]
+    return F.when(hit.rlike(f"^(?:{RUN})$"), cut).otherwise(F.array(hit))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     body = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
@@ -170,7 +193,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text")
     # Every format has a digit or an at sign.
     searched = text.rlike("[0-9@]")
-    values = F.when(searched, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    values = F.when(searched, F.flatten(F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), parts)))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(
-        "doc_id", F.when(searched, replaced(text, ANY, lambda hit: pseudonym(hit, key))).otherwise(text).alias("text"),
+        "doc_id", F.when(searched, replaced(
+            text, ANY, lambda hit: F.array_join(F.transform(parts(hit), lambda x: pseudonym(x, key)), ""))).otherwise(text).alias("text"),
         F.array_compact(F.transform(F.coalesce(values, F.array().cast("array<string>")), kind)).alias("kinds"))

@@ -213,6 +213,19 @@ def test_pseudonyms_keep_format_and_links(spark, odd_docs):
         r.text for r in odd_docs.collect())
 
 
+def test_personal_data_next_to_other_digits(spark):
+    # Personal data made up for the test.
+    card, phone = "4111111111111111", "555-123-4567"
+    texts = [f"{card} 12/27", f"{card} 124", f"tel:{phone} 100", f"{card} {phone}", f"12 34 4111 1111 1111 1111 {phone}",
+             f"{card} 10.2.3.4", f"{card} 555.123.4567", "1234567890123 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = sorted(pseudonyms.pseudonymised(docs, "k").collect())
+    assert [r.kinds for r in got] == [["card"], ["card"], ["phone"], ["card", "phone"], ["card", "phone"], ["card", "ip"],
+                                      ["card", "phone"], []]
+    assert got[0].text.endswith(" 12/27") and got[2].text.endswith(" 100") and got[7].text == texts[7]
+    assert got[0].text[:16] == got[3].text[:16] != card and phone not in got[3].text + got[2].text + got[4].text
+
+
 def test_language_model_scores(spark, odd_docs, prose):
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(prose, SCHEMA)).selectExpr(
         "*", "coalesce(doc_id % 5 = 1, false) AS test")
