@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.kinds import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
 from keyfold.operators.decode import POSITION, RECORD_ID
-from keyfold.operators.scan import DEFAULT_BUCKET_SECONDS, running, time_bucket
+from keyfold.operators.scan import running
 from keyfold.spec import EntitySpec
 
 
@@ -93,8 +93,7 @@ def snapshot(touched: DataFrame, spec: EntitySpec) -> DataFrame:
     return touched.sparkSession.sql(sql, touched=touched)
 
 
-def with_previous(touched: DataFrame, spec: EntitySpec,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_previous(touched: DataFrame, spec: EntitySpec) -> DataFrame:
     """Add ``_prev``: the key's last touch before this one (null for the first).
 
     Redelivered copies of a record are dropped.
@@ -102,19 +101,17 @@ def with_previous(touched: DataFrame, spec: EntitySpec,
     payload = spec.payload_names
     state = touched.withColumn("_state", F.struct("_del", *payload))
     return running(
-        state, list(spec.key), POSITION, {"_prev": ("last", "_state")},
-        inclusive=False, bucket=time_bucket(F.col("timestamp"), bucket_seconds))
+        state, list(spec.key), POSITION, {"_prev": ("last", "_state")}, inclusive=False)
 
 
-def normalized_changelog(touched: DataFrame, spec: EntitySpec,
-                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def normalized_changelog(touched: DataFrame, spec: EntitySpec) -> DataFrame:
     """Changelog of a keyed table: +I, -U then +U, -D for every real change.
 
     Updates that leave the row as it was, deletes of absent keys and copies of
     a record give nothing.  Rows carry the position of the causing event.
     """
     payload = spec.payload_names
-    prev = with_previous(touched, spec, bucket_seconds)
+    prev = with_previous(touched, spec)
     had = F.col("_prev").isNotNull() & ~F.col("_prev._del")
     has = ~F.col("_del")
     same = F.lit(True)

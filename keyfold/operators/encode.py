@@ -6,8 +6,8 @@
   updates (before = previous version, after = this one).
 * ``envelope_json``: ``{"before": .., "after": .., "op": ..}`` with every
   image field written, nulls explicit.
-* ``to_records``: events as topic records with a message key, so that every
-  event of one key lands in one partition and keeps its order.
+* ``message_key`` / ``partition_of``: every event of one key goes to one
+  partition and keeps its order.
 """
 
 from __future__ import annotations
@@ -47,17 +47,14 @@ def insert_feed(extract: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def update_feed(versions: DataFrame, spec: EntitySpec, version: str = "version",
-                bucket_width: int = 4096) -> DataFrame:
+def update_feed(versions: DataFrame, spec: EntitySpec, version: str = "version") -> DataFrame:
     """Insert for each key's first version, update (previous -> this) after.
 
-    The previous version comes from a running scan over version buckets, so a
+    The previous version comes from a running scan, so a
     key with very many versions is spread over several tasks.
     """
     rows = versions.select(*spec.key, version, image_struct(spec).alias("_img"))
-    prev = running(
-        rows, list(spec.key), [version], {"_prev": ("last", "_img")}, inclusive=False,
-        bucket=F.floor(F.col(version) / F.lit(bucket_width)).cast("long"))
+    prev = running(rows, list(spec.key), [version], {"_prev": ("last", "_img")}, inclusive=False)
     return prev.select(
         *spec.key, version,
         F.col("_prev").alias("before"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.kinds import DELETE, INSERT, UPDATE_AFTER
 from keyfold.operators.decode import POSITION, RECORD_ID
-from keyfold.operators.scan import DEFAULT_BUCKET_SECONDS, running, time_bucket
+from keyfold.operators.scan import running
 from keyfold.spec import PORTFOLIO_COLUMNS, PORTFOLIO_SOURCE, EntitySpec
 
 KEY = "clientId"
@@ -113,13 +113,11 @@ def portfolio_row(slot_cols: dict[str, Column]) -> Column:
     return F.when(complete, F.struct(*values))
 
 
-def portfolio_steps(merged: DataFrame, slots: list[str],
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def portfolio_steps(merged: DataFrame, slots: list[str]) -> DataFrame:
     """Every touch with the joined row just before (``_before``) and just after
     (``_after``) it; copies of a record are dropped."""
     folds = {f"_pre_{s}": ("last", s) for s in slots}
-    r = running(merged, [KEY], POSITION, folds, inclusive=False,
-                bucket=time_bucket(F.col("timestamp"), bucket_seconds))
+    r = running(merged, [KEY], POSITION, folds, inclusive=False)
     before = {s: F.col(f"_pre_{s}") for s in slots}
     after = {s: F.coalesce(F.col(s), F.col(f"_pre_{s}")) for s in slots}
     return r.select(KEY, *POSITION,

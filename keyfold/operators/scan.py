@@ -6,19 +6,21 @@ latest image of each input, the largest payment time so far.  A plain window
 ``partitionBy(key).orderBy(position)`` puts all events of a key in one task,
 and one client may carry a third of all events.
 
-``running`` splits every key's events into time buckets (the position starts
-with the record timestamp, so buckets are contiguous runs of the order):
-
-1. one shuffle on ``(key, bucket)`` feeds a window that computes the running
-   value inside each bucket;
-2. an aggregation gives each bucket's value as a small summary, and a window
-   over the summaries (one row per key and bucket) gives each bucket the value
-   carried in from all earlier buckets;
-3. the carry is joined back on ``(key, bucket)``; the big side is already
-   partitioned that way, so only the summaries move.
-
-Supported folds are associative: ``last`` (latest non-null value) and
-``max``.  The hot key is spread over as many tasks as it has buckets.
+``running`` is a prefix scan over ranges of positions instead:
+
+1. the rows are sorted by key and position over all tasks, so that each
+   partition holds one range; they are written with the number of their range;
+2. a window computes the running value inside each key's share of a range;
+3. an aggregation gives each share's value as a small summary, and a window
+   over the summaries (one row per key and range) gives each share the value
+   carried in from all earlier ranges;
+4. the carry is joined back on key and range.
+
+Ranges are cut by the number of rows alone.  A hot key spreads over as many
+tasks as it fills ranges, even if all its events share one second.
+
+Supported folds are associative: ``last`` (latest non-null value), ``max``,
+``sum`` and ``xor`` (of all bits).
 """
 
 from __future__ import annotations
@@ -28,30 +30,25 @@ from pyspark.sql import functions as F
 
 from keyfold.session import run_dir
 
-DEFAULT_BUCKET_SECONDS = 3600
-
-
-def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+_AGGREGATES = {"max": F.max, "sum": F.sum, "xor": F.bit_xor}
 
 
 def _fold(how: str, c: Column, w: Window) -> Column:
     if how == "last":
         return F.last(c, ignorenulls=True).over(w)
-    if how == "max":
-        return F.max(c).over(w)
-    raise ValueError(how)
+    return _AGGREGATES[how](c).over(w)
 
 
 def _whole(how: str, c: Column, order: list[str]) -> Column:
     """The fold over all rows of a group, as an aggregate."""
-    return F.max(c) if how == "max" else F.max_by(c, F.when(c.isNotNull(), F.struct(*order)))
+    return F.max_by(c, F.when(c.isNotNull(), F.struct(*order))) if how == "last" else _AGGREGATES[how](c)
 
 
 def _combine(how: str, inside: Column, carried: Column) -> Column:
-    if how == "last":
-        return F.coalesce(inside, carried)
-    return F.greatest(inside, carried)
+    if how == "max":
+        return F.greatest(inside, carried)
+    both = {"last": inside, "sum": inside + carried, "xor": inside.bitwiseXOR(carried)}[how]
+    return F.coalesce(both, inside, carried)
 
 
 def running(
@@ -60,45 +57,47 @@ def running(
     order: list[str],
     folds: dict[str, tuple[str, str]],
     inclusive: bool,
-    bucket: Column,
     drop_copies: bool = True,
-    materialize: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add running folds per key.
 
     ``folds`` maps an output column to ``(how, input column)``; ``how`` is
-    ``"last"`` or ``"max"``.  With ``inclusive`` the current row takes part,
-    otherwise only strictly earlier rows do.  ``bucket`` must be monotone in
-    ``order`` (a time bucket of the leading timestamp).  With ``drop_copies``
-    rows that repeat a key and ``order`` (redelivered copies) count once.
-
-    The input feeds two branches (the rows and the bucket summaries).  With
-    ``materialize`` it is written once as a Parquet table in the shared work
-    folder and read back, so an expensive upstream (JSON decoding) runs once.
+    ``"last"``, ``"max"``, ``"sum"`` or ``"xor"``.  With ``inclusive`` the
+    current row takes part, otherwise only strictly earlier rows do; a fold
+    over no value is null.  With ``drop_copies`` rows that repeat a key and
+    ``order`` (redelivered copies) count once.  Spark chooses the number of
+    ``ranges`` from the size of the rows unless it is given.
+
+    The sorted rows are stored in the shared work folder, so the input (often
+    decoded JSON) is computed once for the rows and the summaries.
     """
-    kb = [*keys, "_bucket"]
-    data = df.withColumn("_bucket", bucket)
+    spark = df.sparkSession
+    data = df
     if drop_copies:
         # Copies share key and position; the partial aggregation of the
         # de-duplication collapses them before any shuffle, so a record
         # delivered very many times cannot pile up in one task.
         data = data.dropDuplicates([*keys, *order])
-    if materialize:
-        path = run_dir(data.sparkSession, "scan-input")
-        data.write.parquet(path)
-        data = data.sparkSession.read.parquet(path)
+    by = [*keys, *order]
+    data = data.repartitionByRange(ranges, *by) if ranges else data.repartitionByRange(*by)
+    data = data.withColumn("_range", F.spark_partition_id())
+    path = run_dir(spark, "scan-input")
+    data.write.parquet(path)
+    data = spark.read.schema(data.schema).parquet(path)
+    share = [*keys, "_range"]
     end = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    w_in = Window.partitionBy(*share).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     inside = data.select(
         "*", *[_fold(how, F.col(src), w_in).alias(f"_in_{out}") for out, (how, src) in folds.items()])
-    # One summary row per (key, bucket), partially aggregated before its shuffle.
-    summary = data.groupBy(*kb).agg(
+    # One summary row per key and range, partially aggregated before its shuffle.
+    summary = data.groupBy(*share).agg(
         *[_whole(how, F.col(src), order).alias(f"_tot_{out}") for out, (how, src) in folds.items()])
-    w_carry = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_carry = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *kb, *[_fold(how, F.col(f"_tot_{out}"), w_carry).alias(f"_carry_{out}")
-               for out, (how, _src) in folds.items()])
-    joined = inside.join(carry, kb, "left")
+        *share, *[_fold(how, F.col(f"_tot_{out}"), w_carry).alias(f"_carry_{out}")
+                  for out, (how, _src) in folds.items()])
+    joined = inside.join(carry, share, "left")
     return joined.select(
         *df.columns,
         *[_combine(how, F.col(f"_in_{out}"), F.col(f"_carry_{out}")).alias(out)

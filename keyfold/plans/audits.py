@@ -86,7 +86,7 @@ def payments_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = events.unionByName(asks, allowMissingColumns=True)
     order = ["at", "asks", "topic", "partition", "offset", "tmMs", "amount"]
     found = running(rows, ["clientId"], order, {"was_client": ("last", "client"), "was_company": ("last", "company")},
-                    inclusive=False, bucket=F.floor(F.col("at") / 3_600_000_000)).where("asks")
+                    inclusive=False).where("asks")
     return found.select("clientId", "amount", "tmMs", "copies", *[
         F.when(~F.col(slot)["_del"], F.col(slot)[field]).alias(field)
         for slot, field in (("was_client", "name"), ("was_client", "surname"),

@@ -12,7 +12,7 @@ from keyfold.functions.kinds import INSERT
 from keyfold.operators import changelog as C
 from keyfold.operators.decode import POSITION, RECORD_ID
 from keyfold.operators.portfolio import join_snapshots
-from keyfold.operators.scan import running, time_bucket
+from keyfold.operators.scan import running
 from keyfold.plans import inputs as I
 from keyfold.plans.catalog import load_specs
 from keyfold.session import run_dir
@@ -98,8 +98,7 @@ def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     inserted payment of the same client."""
     ins = I.events(spark, data_dir, PAYMENTS).filter(F.col("kind") == INSERT).select(
         *POSITION, "clientId", "amount", "tmMs")
-    r = running(ins, ["clientId"], POSITION, {"max_earlier_tmMs": ("max", "tmMs")},
-                inclusive=False, bucket=time_bucket(F.col("timestamp")))
+    r = running(ins, ["clientId"], POSITION, {"max_earlier_tmMs": ("max", "tmMs")}, inclusive=False)
     late = r.filter(F.col("tmMs") < F.col("max_earlier_tmMs"))
     return late.select("clientId", "amount", "tmMs", "max_earlier_tmMs",
                        (F.col("max_earlier_tmMs") - F.col("tmMs")).alias("lateness_ms"),
@@ -175,8 +174,7 @@ def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     opens = F.col("kind").isin("+I", "+U")
     ranked = chg.withColumn("_rank", F.when(opens, F.lit(1)).otherwise(F.lit(0))).withColumn(
         "_open", F.when(opens, pos))
-    r = running(ranked, ["clientId"], [*POSITION, "_rank"], {"_cur": ("last", "_open")},
-                inclusive=False, bucket=time_bucket(F.col("timestamp")))
+    r = running(ranked, ["clientId"], [*POSITION, "_rank"], {"_cur": ("last", "_open")}, inclusive=False)
     closers = r.filter(~opens).select(
         "clientId", F.col("_cur").alias("_version"), F.col("timestamp").alias("valid_to"))
     versions = chg.filter(opens).withColumn("_version", pos)
