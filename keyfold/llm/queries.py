@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import (decontamination, language, maxent, pieces, pseudonyms, quality, secrets, simhash, templates,
+from keyfold.llm import (byte_pairs, decontamination, language, maxent, pieces, pseudonyms, quality, secrets, simhash, templates,
                          token_files)
 from keyfold.llm.common import read_table
 from keyfold.session import run_dir
@@ -89,3 +92,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of the documents is held out of the training."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", remainder(F.col("doc_id"), 5) == 1)
     return maxent.scored(docs, "held_out")
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and a digest of the bytes decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    found = byte_pairs.decoded(byte_pairs.encoded(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return found.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("ids")
+        offsets = lists.offsets.to_numpy()
+        raw = memoryview(lists.values.to_numpy().astype("<u4", copy=False)).cast("B")
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([b - a for a, b in zip(offsets, offsets[1:])], pa.int64()),
+             pa.array([hashlib.sha256(raw[4 * a:4 * b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string()),
+             pa.array([hashlib.sha256(b.as_buffer()).hexdigest() for b in batch.column("bytes")], pa.string())],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
