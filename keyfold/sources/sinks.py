@@ -9,7 +9,7 @@ batch id, which makes streaming sinks exactly-once on replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
@@ -37,11 +37,31 @@ def table_buckets(spark: SparkSession, path: str) -> int:
     return buckets
 
 
-def bucketed_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows of the bucketed table at ``path``; None while no bucket has been written."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _stage(path: str, batch_id: int) -> str:
+    return f"{path}/_staging/batch={batch_id}"
+
+
+def bucketed_rows(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
+    """All rows of the bucketed table at ``path``; None while no bucket has been written.
+
+    A replay of ``batch_id`` may follow a stop in the middle of its swap, when old buckets are
+    gone and new ones are not yet in place.  Buckets that the batch staged are then read from there.
+    """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
     fs = jvm_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    return spark.read.parquet(f"{path}/data") if fs.globStatus(jvm_path(f"{path}/data/_bucket=*")) else None
+    data = spark.read.parquet(f"{path}/data") if fs.globStatus(jvm_path(f"{path}/data/_bucket=*/*.parquet")) else None
+    if batch_id is None or not _exists(spark, f"{_stage(path, batch_id)}/_SUCCESS"):
+        return data
+    staged = spark.read.parquet(_stage(path, batch_id))
+    if data is None:
+        return staged
+    buckets = [r["_bucket"] for r in staged.select("_bucket").distinct().collect()]
+    return data.where(~F.col("_bucket").isin(buckets)).unionByName(staged)
 
 
 def write_keyed_table(df: DataFrame, path: str, key: list[str] | tuple[str, ...],
@@ -81,12 +101,8 @@ def upsert_keyed_table(spark: SparkSession, changes: DataFrame, path: str, key:
     key stays as a row with ``_live`` false, so every touched bucket keeps at
     least one row and nothing has to be removed from the file system.
     """
-    jvm_fs = spark._jvm.org.apache.hadoop.fs
-    hconf = spark._jsc.hadoopConfiguration()
-    stage = f"{path}/_staging/batch={batch_id}"
     buckets = buckets or table_buckets(spark, path)
-    fs = jvm_fs.Path(stage).getFileSystem(hconf)
-    if not fs.exists(jvm_fs.Path(f"{stage}/_SUCCESS")):
+    if not _exists(spark, f"{_stage(path, batch_id)}/_SUCCESS"):
         upd = changes.select(*columns, "_live").withColumn("_bucket", hash_bucket(key, buckets))
         old = bucketed_rows(spark, path)
         if old is not None:
@@ -96,44 +112,35 @@ def upsert_keyed_table(spark: SparkSession, changes: DataFrame, path: str, key:
             content = kept.select(*columns, "_live", "_bucket").unionByName(upd)
         else:
             content = upd
-        content.write.mode("overwrite").parquet(stage)
-    rows = spark.read.parquet(stage)
+        content.write.mode("overwrite").parquet(_stage(path, batch_id))
+    rows = spark.read.parquet(_stage(path, batch_id))
     (rows.repartition("_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(f"{path}/data"))
 
 
-def replace_groups(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str,
-                   key: list[str], columns: list[str], batch_id: int,
-                   buckets: int | None = None) -> None:
-    """Replace every row of the keys in ``keys`` by ``rows`` (which may hold
-    several rows per key, or none).  A key left without rows keeps one
-    ``_live`` = false marker row, so its bucket is still rewritten; the
-    bucket rewrite is staged per batch id like ``upsert_keyed_table``."""
-    jvm_fs = spark._jvm.org.apache.hadoop.fs
-    hconf = spark._jsc.hadoopConfiguration()
-    stage = f"{path}/_staging/batch={batch_id}"
-    buckets = buckets or table_buckets(spark, path)
-    fs = jvm_fs.Path(stage).getFileSystem(hconf)
-    if not fs.exists(jvm_fs.Path(f"{stage}/_SUCCESS")):
-        live = rows.select(*columns, F.lit(True).alias("_live"))
-        marker_cols = [F.col(c) if c in key else F.lit(None).cast(rows.schema[c].dataType).alias(c)
-                       for c in columns]
-        markers = keys.select(*marker_cols, F.lit(False).alias("_live"))
-        new = live.unionByName(markers).withColumn("_bucket", hash_bucket(key, buckets))
-        old = bucketed_rows(spark, path)
-        if old is not None:
-            touched = new.select("_bucket").distinct()
-            cur = old.join(touched, "_bucket", "left_semi")
-            kept = cur.join(keys.select(*key), key, "left_anti")
-            content = kept.select(*columns, "_live", "_bucket").unionByName(new)
+def update_values(spark: SparkSession, changes: DataFrame, after: Column, value_type: str, path: str, key: list[str],
+                  batch_id: int) -> DataFrame:
+    """Change the stored value of each key in ``changes`` and return ``key``, ``before`` and ``after``.
+
+    ``after`` computes the new value from the columns of ``changes`` and from ``before``, the
+    value that the key had before this batch (null if none); both have ``value_type``.  Counts
+    can thus be added up: a replay of the batch starts from the same values again.  The rows
+    returned come from the staged files of the batch and hold when executors are lost.
+    """
+    if not _exists(spark, f"{_stage(path, batch_id)}/_SUCCESS"):
+        stored = bucketed_rows(spark, path)
+        if stored is None:
+            joined = changes.withColumn("before", F.lit(None).cast(value_type))
         else:
-            content = new
-        content.write.mode("overwrite").parquet(stage)
-    rows_staged = spark.read.parquet(stage)
-    (rows_staged.repartition("_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(f"{path}/data"))
+            touched = changes.select(hash_bucket(key, table_buckets(spark, path)).alias("_bucket")).distinct()
+            buckets = [r["_bucket"] for r in touched.collect()]
+            was = F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.col("after"))
+            joined = changes.join(stored.where(F.col("_bucket").isin(buckets)).select(*key, was.alias("before")), key, "left")
+        changes = joined.select(*key, "before", after.cast(value_type).alias("after"), F.lit(batch_id).cast("long").alias("batch"),
+                                F.lit(True).alias("_live"))
+    upsert_keyed_table(spark, changes, path, key, [*key, "before", "after", "batch"], batch_id)
+    return spark.read.parquet(_stage(path, batch_id)).where(F.col("batch") == batch_id).select(*key, "before", "after")
 
 
 def read_keyed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:

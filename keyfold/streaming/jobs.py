@@ -29,8 +29,9 @@ from keyfold.operators import changelog as C
 from keyfold.operators import decode as D
 from keyfold.operators import encode as E
 from keyfold.operators import portfolio as P
+from keyfold.operators.offsets import SEEN_DDL, unseen
 from keyfold.session import run_dir
-from keyfold.sources.sinks import read_keyed_table, replace_groups, table_buckets, upsert_keyed_table
+from keyfold.sources.sinks import read_keyed_table, upsert_keyed_table
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, spread
 from keyfold.spec import CLIENTS, PORTFOLIO_COLUMNS, PORTFOLIO_INPUTS, EntitySpec
 
@@ -82,7 +83,7 @@ def stream_touches(spark: SparkSession, topics, run: StreamRun, preset: str = "d
     return out
 
 
-def _await(query) -> None:
+def wait_for(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -124,7 +125,7 @@ def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, out
 
     slots = slots or SLOTS
     specs = {s: SLOT_SPECS[s] for s in slots}
-    raw = _raw_union(spark, topics, run, [specs[s].topic for s in slots])
+    raw = raw_union(spark, topics, run, [specs[s].topic for s in slots])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
@@ -150,7 +151,7 @@ def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, out
 
     q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start())
-    _await(q)
+    wait_for(q)
 
 
 def publish_envelopes(env: DataFrame, topic: str, batch_id: int, partitions: int) -> DataFrame:
@@ -244,7 +245,7 @@ def run_slot_tables(spark: SparkSession, topics, run: StreamRun) -> None:
     q = (agg.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start())
-    _await(q)
+    wait_for(q)
 
 
 def _table_or_empty(spark, path, columns, ddl) -> DataFrame:
@@ -287,7 +288,7 @@ def stream_payment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (agg.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start())
-    _await(q)
+    wait_for(q)
     return _table_or_empty(spark, run.sink("payment_snapshot"), cols,
                            "clientId int, amount int, tmMs bigint, updated_at timestamp")
 
@@ -307,7 +308,7 @@ def stream_portfolio_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- record-level jobs ------------------------------------------------------------------
 
-def _raw_union(spark: SparkSession, topics, run: StreamRun, names: list[str] | None = None) -> DataFrame:
+def raw_union(spark: SparkSession, topics, run: StreamRun, names: list[str] | None = None) -> DataFrame:
     names = names or [spec.topic for _s, spec in PORTFOLIO_INPUTS]
     parts = [topics.read_stream(spark, t, run.max_files_per_trigger) for t in names]
     out = parts[0]
@@ -316,13 +317,40 @@ def _raw_union(spark: SparkSession, topics, run: StreamRun, names: list[str] | N
     return out
 
 
+def first_deliveries(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
+    """The records of a batch that neither it nor an earlier batch had before.
+
+    The ranges of offsets read so far are written for each batch in turn to one of two
+    folders, so those that the batch started from stay in place for a replay.
+    """
+    spark = batch.sparkSession
+    before, after = (f"{run.root}/seen/{(batch_id + k) % 2}" for k in (1, 0))
+    seen = spark.read.schema(SEEN_DDL).parquet(before) if batch_id else spark.createDataFrame([], SEEN_DDL)
+    fresh, ranges = unseen(batch, seen)
+    ranges.write.mode("overwrite").parquet(after)
+    return fresh
+
+
+DEDUP_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+
+def run_dedup(spark: SparkSession, topics, run: StreamRun) -> None:
+    """Append every record to the sink at its first delivery only."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_deliveries(batch, run, batch_id).select(*TOPIC_SCHEMA.fieldNames()), run.sink("dedup"), batch_id)
+
+    wait_for(raw_union(spark, topics, run).writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
+           .trigger(availableNow=True).start())
+
+
 def run_ingest(spark: SparkSession, topics, run: StreamRun) -> None:
     """Append each topic's kept events to its typed table and the rejected
     records to the quarantine; copies are skipped across batches."""
-    raw = _raw_union(spark, topics, run).dropDuplicates(D.RECORD_ID)
+    raw = raw_union(spark, topics, run)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = first_deliveries(spread(batch), run, batch_id).persist()
         for _s, spec in PORTFOLIO_INPUTS:
             dec = D.decode_records(batch.filter(F.col("topic") == spec.topic), spec)
             cols = [*D.POSITION, "op", "kind", *spec.field_names, *[f"old_{k}" for k in spec.key]]
@@ -334,7 +362,7 @@ def run_ingest(spark: SparkSession, topics, run: StreamRun) -> None:
 
     q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start())
-    _await(q)
+    wait_for(q)
 
 
 QUARANTINE_DDL = "topic string, partition int, offset bigint, timestamp timestamp, reason string, value binary"
@@ -366,81 +394,5 @@ def stream_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records without redelivered copies, across batches and restarts."""
     run = StreamRun(run_dir(spark, "stream-dedup"))
-    raw = _raw_union(spark, FileTopics(data_dir), run).dropDuplicates(D.RECORD_ID)
-    cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    q = (raw.select(*cols).writeStream.format("parquet")
-         .option("checkpointLocation", run.checkpoint)
-         .trigger(availableNow=True).start(run.sink("dedup")))
-    _await(q)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(run.sink("dedup")).select(*cols)
-
-
-# --- keyless payments: recompute the touched clients ----------------------------------
-
-KEYLESS_COLUMNS = [*PORTFOLIO, "copies"]
-
-
-def run_keyless(spark: SparkSession, topics, run: StreamRun, log_buckets: int | None = None) -> None:
-    """Keep the keyless-payments portfolio for the clients each batch touches,
-    recomputed from durable per-batch input logs.
-
-    Each log row is stored once per client it concerns (the image's client
-    and, for a moved row, the old one), partitioned by a hash bucket of that
-    client; a batch reads only the buckets of its touched clients.
-    """
-    from keyfold.spec import PAYMENTS_KEYLESS
-
-    log_buckets = log_buckets or table_buckets(spark, run.sink("keyless-log"))
-    raw = _raw_union(spark, topics, run)
-    logs = {s: run.sink(f"log:{spec.topic}") for s, spec in PORTFOLIO_INPUTS}
-    out_cols = KEYLESS_COLUMNS
-    bucket = F.pmod(F.xxhash64(F.col("_client")), F.lit(log_buckets)).cast("int")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        touched, schemas = [], {}
-        for s, spec in PORTFOLIO_INPUTS:
-            ev = D.kept_events(D.decode_records(batch.filter(F.col("topic") == spec.topic), spec), spec)
-            clients = F.filter(F.array_distinct(F.array(F.col("clientId"), F.col("old_clientId"))),
-                               lambda c: c.isNotNull())
-            rows = ev.withColumn("_client", F.explode(clients)).withColumn("_bucket", bucket)
-            (rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
-             .parquet(f"{logs[s]}/batch_id={batch_id}"))
-            touched.append(rows.select("_client", "_bucket"))
-            schemas[s] = rows.schema
-        keys = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct().persist()
-        buckets = [r["_bucket"] for r in keys.select("_bucket").distinct().collect()]
-
-        def history(s):
-            # Only the touched buckets are read (partition pruning).
-            log = spark.read.schema(schemas[s]).parquet(logs[s]).filter(F.col("_bucket").isin(buckets))
-            return log.join(keys, ["_client", "_bucket"], "left_semi")
-
-        com_spec = SLOT_SPECS["company"]
-        cli = C.snapshot(C.touches(history("client"), CLIENTS), CLIENTS)
-        com = C.snapshot(C.touches(history("company"), com_spec), com_spec)
-        pays = C.multiset(history("payment"), PAYMENTS_KEYLESS)
-        client_keys = keys.select(F.col("_client").alias("clientId"))
-        rows = (P.join_snapshots(P.join_snapshots(cli.select("clientId", "name", "surname"),
-                                                  com.select("clientId", "companyId", "companyName")),
-                                 pays.join(client_keys, "clientId", "left_semi"))
-                .join(client_keys, "clientId", "left_semi")
-                .select(*out_cols))
-        replace_groups(spark, rows, client_keys, run.sink("keyless"), ["clientId"], out_cols, batch_id)
-        keys.unpersist()
-        batch.unpersist()
-
-    q = (raw.writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
-         .trigger(availableNow=True).start())
-    _await(q)
-
-
-def read_keyless(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return _table_or_empty(spark, run.sink("keyless"), KEYLESS_COLUMNS, PORTFOLIO_DDL + ", copies bigint")
-
-
-def stream_keyless_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyless-payments portfolio kept current from the three streams."""
-    run = StreamRun(run_dir(spark, "stream-keyless"))
-    run_keyless(spark, FileTopics(data_dir), run)
-    return read_keyless(spark, run)
+    run_dedup(spark, FileTopics(data_dir), run)
+    return read_appended(spark, run.sink("dedup"), DEDUP_DDL)

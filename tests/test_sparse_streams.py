@@ -11,6 +11,7 @@ from keyfold.plans import feeds
 from keyfold.plans import portfolio as PF
 from keyfold.sources.topics import FileTopics
 from keyfold.streaming import jobs as SJ
+from keyfold.streaming import totals as ST
 from test_streaming import split_topics
 
 
@@ -39,17 +40,17 @@ def test_restart_with_other_shuffle_partitions(spark):
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
             split_topics(whole, dst, 2, upto=upto)
             SJ.run_batch_fold(spark, FileTopics(dst), fold, "default", {"changelog"})
-            SJ.run_keyless(spark, FileTopics(dst), keyless)
+            ST.run_totals(spark, FileTopics(dst), keyless)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     got = SJ.read_appended(spark, fold.sink("changelog"), SJ.CHANGELOG_DDL)
     assert rows(got) == rows(PF.portfolio_changelog(spark, whole), got.columns)
-    got = SJ.read_keyless(spark, keyless)
+    got = ST.read_keyless(spark, keyless)
     assert rows(got) == rows(PF.portfolio_keyless_payments(spark, whole), got.columns)
 
 
 @pytest.mark.parametrize("job", [SJ.stream_portfolio_snapshot, SJ.stream_payment_snapshot,
-                                 SJ.stream_portfolio_changelog, SJ.stream_keyless_join])
+                                 SJ.stream_portfolio_changelog, ST.stream_keyless_join])
 def test_topics_without_events(spark, job):
     assert job(spark, Log().write()).count() == 0
 
@@ -61,10 +62,10 @@ def test_one_topic_empty_and_rejects_first(spark):
     log.add("clients", event("c", after=client(1)))
     log.add("companies", event("c", after=company(1, 5)))
     dst = split_topics(log.write(), tempfile.mkdtemp(prefix="keyfold-topics-"), 2)
-    for job, sink in ((SJ.run_batch_fold, "changelog"), (SJ.run_keyless, "keyless")):
+    for job, sink in ((SJ.run_batch_fold, "changelog"), (ST.run_totals, "keyless")):
         run = SJ.StreamRun(tempfile.mkdtemp(prefix="keyfold-run-"), max_files_per_trigger=1)
         job(spark, FileTopics(dst), run, *(["default", {"changelog"}] if sink == "changelog" else []))
-    assert SJ.read_keyless(spark, run).count() == 0
+    assert ST.read_keyless(spark, run).count() == 0
 
 
 def test_many_copies_of_one_row(spark):

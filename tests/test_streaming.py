@@ -15,6 +15,7 @@ from keyfold.plans import portfolio as PF
 from keyfold.plans import tables as TB
 from keyfold.sources.topics import FileTopics
 from keyfold.streaming import jobs as SJ
+from keyfold.streaming import totals as ST
 
 CHUNKS = 4
 
@@ -64,7 +65,7 @@ def restarted(spark, small_dir):
         topics = FileTopics(dst)
         SJ.run_batch_fold(spark, topics, runs["fold"], "default", {"changelog", "history", "input"})
         SJ.run_slot_tables(spark, topics, runs["slots"])
-        SJ.run_keyless(spark, topics, runs["keyless"])
+        ST.run_totals(spark, topics, runs["keyless"])
     return runs
 
 
@@ -113,7 +114,7 @@ def test_state_job_and_late_records(spark, small_dir):
 
 
 def test_keyless_join_over_batches(spark, small_dir, restarted):
-    got = SJ.read_keyless(spark, restarted["keyless"])
+    got = ST.read_keyless(spark, restarted["keyless"])
     assert counter(got) == counter(PF.portfolio_keyless_payments(spark, small_dir), got.columns)
 
 
