@@ -29,7 +29,8 @@ INT_RANGES = {
 }
 
 # JSON text of a number, or of a numeric string, with a fraction other than zero.  The
-# cast to a decimal could round such a fraction away.
+# cast to a decimal could round such a fraction away.  Numbers with an exponent are
+# compared as doubles, which keep small fractions.
 FRACTION = '^"?[^eE"]*[.][0-9]*[1-9][0-9]*[ ]*"?$'
 
 INTEGER_TYPES = (T.IntegerType, T.LongType, T.ShortType)
@@ -88,6 +89,7 @@ def wide_number(m: str, t: str) -> str:
     """The other numeric forms (``"123"``, ``7.0``, ``1e2``) as a wide decimal; null for a fraction."""
     return (f"CASE WHEN ({t} IN ('STRING', 'DOUBLE') OR startswith({t}, 'DECIMAL')) "
             f"AND NOT to_json({m}) RLIKE '{FRACTION}' "
+            f"AND (NOT to_json({m}) RLIKE '[eE]' OR try_variant_get({m}, '$', 'double') % 1 = 0) "
             f"THEN try_variant_get({m}, '$', 'decimal(38,9)') END")
 
 

@@ -47,7 +47,7 @@ def key_changed_sql(spec: EntitySpec) -> str:
 
 
 def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
-            deletes: bool = True, mention_old_keys: bool = False) -> DataFrame:
+            deletes: bool = True, mention_old_keys: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (event, key) effect: key columns, ``_del`` and the payload.
 
     ``events`` are kept events (see ``decode.kept_events``).  With
@@ -56,7 +56,7 @@ def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
     key's row, whatever its operation.  With ``mention_old_keys`` an event
     whose before image names another key without moving the row (not an
     update) adds a row for that key with ``_del`` null: it names the key but
-    changes nothing.
+    changes nothing.  Event columns named in ``keep`` stay on each row.
     """
     payload = spec.payload_names
 
@@ -74,7 +74,8 @@ def touches(events: DataFrame, spec: EntitySpec, split_key_change: bool = True,
     if mention_old_keys and spec.key:
         rows.append(f"CASE WHEN ({_old_differs(spec)}) AND NOT coalesce({key_changed_sql(spec)}, false) "
                     f"THEN {row(old_keys, 'CAST(NULL AS BOOLEAN)', null_values)} END")
-    sql = (f"SELECT `timestamp`, topic, `partition`, `offset`, "
+    kept = "".join(f"`{c}`, " for c in keep)
+    sql = (f"SELECT `timestamp`, topic, `partition`, `offset`, {kept}"
            f"inline(filter(array({', '.join(rows)}), x -> x IS NOT NULL)) FROM {{events}}")
     return events.sparkSession.sql(sql, events=events)
 
@@ -158,15 +159,15 @@ def multiset(events: DataFrame, spec: EntitySpec) -> DataFrame:
     return counted.filter(F.col("copies") > 0).select(*fields, F.col("copies").cast("long"))
 
 
-def retract_changelog_rows(events: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Signed rows before the removal of copies (see ``retract_changelog``)."""
+def retract_changelog_rows(events: DataFrame, spec: EntitySpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Signed rows before the removal of copies (see ``retract_changelog``), with event columns to ``keep``."""
     fields = spec.field_names
     op = F.col("op")
     minus = F.when(op.isin("u", "d") & F.col("before").isNotNull(),
                    F.struct(*[F.col("before")[f].alias(f) for f in fields], F.lit(-1).alias("weight")))
     plus = F.when(op.isin("c", "r", "u") & F.col("after").isNotNull(),
                   F.struct(*[F.col("after")[f].alias(f) for f in fields], F.lit(1).alias("weight")))
-    return events.select(*RECORD_ID, "timestamp",
+    return events.select(*RECORD_ID, "timestamp", *keep,
                          F.inline(F.filter(F.array(minus, plus), lambda x: x.isNotNull())))
 
 

@@ -143,6 +143,17 @@ def decode_records(raw: DataFrame, spec: EntitySpec, any_op: bool = False) -> Da
     return raw.sparkSession.sql(decode_sql(spec, any_op), raw=raw)
 
 
+def object_images(raw: DataFrame) -> DataFrame:
+    """Images as sent, of each record whose value is one JSON object: its place, ``before`` and ``after`` as VARIANT."""
+    text = "CAST(value AS STRING)"
+    return raw.sparkSession.sql(f"""
+SELECT topic, `partition`, `offset`, `timestamp`, _e.before, _e.after FROM (
+  SELECT *, try_variant_get(_w, '$[0]', 'struct<before: variant, after: variant>') AS _e FROM (
+    SELECT *, {J.wrap_record(text)} AS _w FROM {{raw}} WHERE is_valid_utf8({text}) AND NOT {J.closes_early(text)})
+  WHERE {J.is_single_value('_w')})
+WHERE _e IS NOT NULL""", raw=raw)
+
+
 def kept_events(decoded: DataFrame, spec: EntitySpec, image: str = "after") -> DataFrame:
     """Kept events as flat typed rows, one per record (copies included).
 

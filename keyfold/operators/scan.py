@@ -47,7 +47,9 @@ def _whole(how: str, c: Column, order: list[str]) -> Column:
 def _combine(how: str, inside: Column, carried: Column) -> Column:
     if how == "max":
         return F.greatest(inside, carried)
-    both = {"last": inside, "sum": inside + carried, "xor": inside.bitwiseXOR(carried)}[how]
+    if how == "last":
+        return F.coalesce(inside, carried)
+    both = inside + carried if how == "sum" else inside.bitwiseXOR(carried)
     return F.coalesce(both, inside, carried)
 
 

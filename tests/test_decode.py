@@ -28,6 +28,9 @@ CASES = [
     (b'{"before":{"clientId":true,"name":"A","surname":"B","sex":"F"},"after":null,"op":"d"}', "bad_field"),
     (b'{"before":null,"after":{"clientId":12.0000000001,"name":"A","surname":"B","sex":"F"},"op":"c"}', "bad_field"),
     (b'{"before":null,"after":{"clientId":"12.0000000001","name":"A","surname":"B","sex":"F"},"op":"c"}', "bad_field"),
+    (b'{"before":null,"after":{"clientId":1e-10,"name":"A","surname":"B","sex":"F"},"op":"c"}', "bad_field"),
+    (b'{"before":null,"after":{"clientId":"1e-10","name":"A","surname":"B","sex":"F"},"op":"c"}', "bad_field"),
+    (b'{"before":null,"after":{"clientId":"12.5e1","name":"A","surname":"B","sex":"F"},"op":"c"}', None),
     (event("c", after=GOOD) + b',"~keyfold:end-of-record~"] garbage', "bad_json"),
     (event("c", after=client(1, "~keyfold:end-of-record~", "Lee")), None),
     (event("c", after=GOOD) + b" trailing", "bad_json"),
