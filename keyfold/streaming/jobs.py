@@ -334,13 +334,13 @@ def first_deliveries(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFra
 DEDUP_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
-def run_dedup(spark: SparkSession, topics, run: StreamRun) -> None:
-    """Append every record to the sink at its first delivery only."""
+def run_dedup(spark: SparkSession, topics, run: StreamRun, names: list[str] | None = None) -> None:
+    """Append every record of the topics ``names`` (all by default) to the sink at its first delivery only."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(first_deliveries(batch, run, batch_id).select(*TOPIC_SCHEMA.fieldNames()), run.sink("dedup"), batch_id)
 
-    wait_for(raw_union(spark, topics, run).writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
+    wait_for(raw_union(spark, topics, run, names).writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
            .trigger(availableNow=True).start())
 
 
