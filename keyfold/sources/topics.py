@@ -14,6 +14,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOPIC_SCHEMA = T.StructType([
@@ -67,33 +68,57 @@ class FileTopics:
         return table_path(self.data_dir, self.tables[topic])
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spread(spark.read.schema(TOPIC_SCHEMA).parquet(self.path(topic)))
+        return spread(spark.read.schema(TOPIC_SCHEMA).parquet(self.path(topic)).select(*TOPIC_SCHEMA.fieldNames()))
 
-    def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream.  A topic stored as a folder streams every
+    def write(self, records: DataFrame, topic: str, batch_id: int = 0) -> None:
+        """Publish records with ``partition``, ``offset``, ``key`` and ``value`` to ``topic``.
+
+        A batch published again replaces what it published before.
+        """
+        (records.select(F.lit(topic).alias("topic"), "partition", "offset", F.current_timestamp().alias("timestamp"),
+                        F.lit(1).alias("timestampType"), "key", "value")
+         .write.mode("overwrite").parquet(f"{self.path(topic)}/batch_id={batch_id}"))
+
+    def read_stream(self, spark: SparkSession, topic: str, limit: int | None = None) -> DataFrame:
+        """The topic as a stream, with at most ``limit`` files a batch.  A topic stored as a folder streams every
         file that lands in it; a single file streams from its folder with a
         name filter (the file source watches folders, not files)."""
         reader = spark.readStream.schema(TOPIC_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if limit:
+            reader = reader.option("maxFilesPerTrigger", limit)
         path = self.path(topic)
         jvm_fs = spark._jvm.org.apache.hadoop.fs
         p = jvm_fs.Path(path)
         fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
         if fs.exists(p) and fs.getFileStatus(p).isFile():
-            return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-        return reader.parquet(path)
+            reader, path = reader.option("pathGlobFilter", p.getName()), p.getParent().toString()
+        # A published topic has a folder for each batch, which would come as one more column.
+        return reader.parquet(path).select(*TOPIC_SCHEMA.fieldNames())
+
+
+@dataclass
+class RoutedTopics:
+    """Topics that lie in different places: ``places`` has the source of each one."""
+
+    places: dict
+
+    def read_stream(self, spark: SparkSession, topic: str, limit: int | None = None) -> DataFrame:
+        return self.places[topic].read_stream(spark, topic, limit)
 
 
 @dataclass
 class KafkaTopics:
     """Topics on a Kafka cluster, read from the earliest offset.
 
-    Needs the ``spark-sql-kafka`` package on the classpath.
+    A stream takes at most ``records_per_batch`` records at a time, so that its first batch
+    isn't the whole topic.  ``options`` go to Spark's Kafka source and ``sink_options``
+    to its sink.  Needs the ``spark-sql-kafka`` package on the classpath.
     """
 
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
+    sink_options: dict = field(default_factory=dict)
+    records_per_batch: int = 5_000_000
 
     def _reader(self, reader, topic: str):
         r = (reader.format("kafka")
@@ -109,19 +134,13 @@ class KafkaTopics:
         return (self._reader(spark.read, topic).option("endingOffsets", "latest").load()
                 .select(*TOPIC_SCHEMA.fieldNames()))
 
-    def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        return self._reader(spark.readStream, topic).load().select(*TOPIC_SCHEMA.fieldNames())
+    def read_stream(self, spark: SparkSession, topic: str, limit: int | None = None) -> DataFrame:
+        """The topic as a stream, with at most ``limit`` records a batch (``records_per_batch`` if none is given)."""
+        return (self._reader(spark.readStream, topic).option("maxOffsetsPerTrigger", limit or self.records_per_batch)
+                .load().select(*TOPIC_SCHEMA.fieldNames()))
 
-    def write(self, records: DataFrame, topic: str) -> None:
-        """Publish ``key``/``value`` records (batch) to ``topic``; the message
-        key decides the partition, so one key's records keep their order."""
+    def write(self, records: DataFrame, topic: str, batch_id: int = 0) -> None:
+        """Publish ``key``/``value`` records to ``topic``; the message key decides the
+        partition, so one key's records keep their order.  Each record arrives at least once."""
         (records.select("key", "value").write.format("kafka")
-         .option("kafka.bootstrap.servers", self.bootstrap_servers)
-         .option("topic", topic).save())
-
-    def write_stream(self, records: DataFrame, topic: str, checkpoint: str):
-        """Publish a stream of ``key``/``value`` records to ``topic``."""
-        return (records.select("key", "value").writeStream.format("kafka")
-                .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                .option("topic", topic)
-                .option("checkpointLocation", checkpoint).start())
+         .options(**{"kafka.bootstrap.servers": self.bootstrap_servers, "topic": topic, **self.sink_options}).save())

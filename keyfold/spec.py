@@ -142,6 +142,11 @@ PORTFOLIO_COLUMNS = (
     ("tmMs", T.LongType()),
 )
 
+# The published portfolio as a table of its own, for jobs that read its topic.
+PORTFOLIO_TABLE = EntitySpec(
+    "portfolio", "portfolio", tuple(_f(n, t, required=n == "clientId") for n, t in PORTFOLIO_COLUMNS), ("clientId",),
+    group_id="portfolio-group")
+
 # Where each portfolio column comes from: slot and field.
 PORTFOLIO_SOURCE = {
     "name": ("client", "name"),

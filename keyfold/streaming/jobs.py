@@ -115,12 +115,28 @@ def _input_ddl(spec: EntitySpec) -> str:
     return f"clientId int, kind string, {payload}, topic string, partition int, offset bigint, timestamp timestamp"
 
 
+#: Labels under which the changes of each sink are printed.
+LABELS = {"input:client": "Client", "input:company": "Companies", "input:payment": "Payments", "changelog": "Portfolio"}
+
+
+def print_rows(changes: DataFrame, label: str) -> None:
+    """Print each change under a label, one partition at a time."""
+    values = [c for c in changes.columns if c not in ("kind", *D.POSITION)]
+    for r in changes.select("kind", F.to_json(F.struct(*values), E.JSON_OPTIONS).alias("row")).toLocalIterator():
+        print(f"{label}> {r['kind']} {r['row']}")
+
+
 def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs: set[str],
                    slots: list[str] | None = None, publish: str | None = None,
-                   partitions: int = 8) -> None:
+                   partitions: int = 8, out=None, quarantine: bool = False, show: bool = False) -> None:
     """Run the per-event jobs with the JVM micro-batch fold
     (``streaming.microbatch``): the batch running scan over the stored state
-    of the touched keys plus the batch's events."""
+    of the touched keys plus the batch's events.
+
+    The portfolio changes can also be published to the topic ``publish`` of ``out`` (a
+    topic source; by default a sink of the run).  With ``quarantine`` the records that
+    do not decode are kept in a sink, and with ``show`` every change is printed under
+    its label."""
     from keyfold.streaming import microbatch as MB
 
     slots = slots or SLOTS
@@ -131,6 +147,11 @@ def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, out
         batch = spread(batch).persist()
         touched = {s: (_touches(batch.filter(F.col("topic") == specs[s].topic), specs[s], preset), specs[s])
                    for s in slots}
+        if quarantine:
+            for s in slots:
+                records = batch.filter(F.col("topic") == specs[s].topic)
+                rejected = D.rejects(D.decode_records(records, specs[s], any_op=PRESETS[preset]["any_op"]))
+                write_batch(rejected, run.sink(f"quarantine:{specs[s].topic}"), batch_id)
         steps, new_state = MB.fold_batch(spark, P.slot_touches(touched), specs, run.sink("state"), batch_id)
         steps = steps.persist()
         if "changelog" in outputs or "history" in outputs:
@@ -138,14 +159,21 @@ def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, out
             if "changelog" in outputs:
                 write_batch(P.upsert_changelog(joined), run.sink("changelog"), batch_id)
                 if publish:
-                    write_batch(publish_envelopes(P.changelog_envelopes(joined), publish, batch_id, partitions),
-                                run.sink("published"), batch_id)
+                    records = publish_envelopes(P.changelog_envelopes(joined), publish, batch_id, partitions)
+                    if out is None:
+                        write_batch(records, run.sink("published"), batch_id)
+                    else:
+                        out.write(records, publish, batch_id)
             if "history" in outputs:
                 write_batch(P.history(joined), run.sink("history"), batch_id)
         if "input" in outputs:
             for s in slots:
                 write_batch(MB.slot_changelog(steps, s, specs[s]), run.sink(f"input:{s}"), batch_id)
         MB.write_state(spark, new_state, run.sink("state"), batch_id)
+        if show:
+            for name, label in LABELS.items():
+                if name.split(":")[0] in outputs:
+                    print_rows(spark.read.parquet(f"{run.sink(name)}/batch_id={batch_id}"), label)
         steps.unpersist()
         batch.unpersist()
 
