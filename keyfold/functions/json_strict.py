@@ -104,7 +104,10 @@ def checked_value(m: str, t: str, dtype: T.DataType, whole: str | None = None,
     * integers take a JSON number, or a numeric string, whose value is
       integral and fits the type (``whole`` / ``wide`` are the precomputed
       ``whole_number`` / ``wide_number`` of the member);
-    * booleans take JSON booleans; doubles take numbers or numeric strings.
+    * booleans take JSON booleans; doubles take numbers or numeric strings;
+    * decimals take numbers or numeric strings that they hold without rounding;
+    * dates and timestamps take strings that name one;
+    * arrays, structs and maps take arrays and objects whose members are accepted.
     """
     nullish = f"({t} IS NULL OR {t} = 'VOID')"
     if isinstance(dtype, T.StringType):
@@ -128,7 +131,48 @@ def checked_value(m: str, t: str, dtype: T.DataType, whole: str | None = None,
         dv = f"try_variant_get({m}, '$', 'double')"
         good = f"({numeric_type(t)} AND {dv} IS NOT NULL)"
         value = f"CASE WHEN {good} THEN {dv} END"
+    elif isinstance(dtype, T.DecimalType):
+        number = f"try_variant_get({m}, '$', '{dtype.simpleString()}')"
+        good = f"({numeric_type(t)} AND CAST({number} AS DOUBLE) = try_variant_get({m}, '$', 'double'))"
+        value = f"CASE WHEN {good} THEN {number} END"
+    elif isinstance(dtype, (T.DateType, T.TimestampType)):
+        value = f"CASE WHEN {t} = 'STRING' THEN try_cast(try_variant_get({m}, '$', 'string') AS {dtype.simpleString()}) END"
+        good = f"(({value}) IS NOT NULL)"
     else:
-        raise ValueError(f"unsupported type {dtype}")
+        value, good = members(m, dtype)
     ok = f"({nullish} OR coalesce({good}, false))"
     return value, ok
+
+
+def members(m: str, dtype: T.DataType) -> tuple[str, str]:
+    """``(value, good)`` SQL for a VARIANT that must be an array or object of checked members."""
+
+    def member(v: str, inner: T.DataType) -> tuple[str, str]:
+        return checked_value(v, json_type(v), inner)
+
+    # Lambda variables of nested members need names of their own.
+    name = f"m{m.count('m')}"
+    if isinstance(dtype, T.ArrayType):
+        items = f"try_variant_get({m}, '$', 'array<variant>')"
+        value, ok = member(name, dtype.elementType)
+        return f"transform({items}, {name} -> {value})", f"forall({items}, {name} -> {ok})"
+    if isinstance(dtype, T.MapType) and isinstance(dtype.keyType, T.StringType):
+        items = f"try_variant_get({m}, '$', 'map<string, variant>')"
+        value, ok = member(name, dtype.valueType)
+        return (f"transform_values({items}, (k, {name}) -> {value})", f"forall(map_values({items}), {name} -> {ok})")
+    if isinstance(dtype, T.StructType):
+        items = f"try_variant_get({m}, '$', '{struct_of_variants(dtype.fieldNames())}')"
+        parts = [(f, *member(f"{items}.`{f.name}`", f.dataType)) for f in dtype.fields]
+        value = "named_struct(" + ", ".join(f"'{f.name}', {v}" for f, v, _ok in parts) + ")"
+        good = " AND ".join(ok if f.nullable else f"({ok} AND ({v}) IS NOT NULL)" for f, v, ok in parts)
+        return f"CASE WHEN {items} IS NOT NULL THEN {value} END", f"({items} IS NOT NULL AND {good})"
+    raise ValueError(f"unsupported type {dtype}")
+
+
+def supported(dtype: T.DataType) -> bool:
+    """True for the types that ``checked_value`` can check."""
+    try:
+        checked_value("m", "t", dtype)
+    except (ValueError, KeyError):
+        return False
+    return True

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.functions.kinds import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
 from keyfold.operators.decode import POSITION, RECORD_ID
@@ -28,6 +29,18 @@ def _null_of(spec: EntitySpec, name: str) -> Column:
     return F.lit(None).cast(spec.dtype(name))
 
 
+def comparable(value: Column, dtype: T.DataType) -> Column:
+    """``value`` with its maps as sorted entries, as Spark can't compare maps."""
+    if isinstance(dtype, T.MapType):
+        return F.array_sort(F.transform(F.map_entries(value), lambda e: F.struct(
+            e["key"].alias("key"), comparable(e["value"], dtype.valueType).alias("value"))))
+    if "map<" not in dtype.simpleString():
+        return value
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda v: comparable(v, dtype.elementType))
+    return F.when(value.isNotNull(), F.struct(*(comparable(value[f.name], f.dataType).alias(f.name) for f in dtype.fields)))
+
+
 def key_changed(spec: EntitySpec) -> Column:
     """True for an update whose before image names another key."""
     diff = None
@@ -117,7 +130,7 @@ def normalized_changelog(touched: DataFrame, spec: EntitySpec) -> DataFrame:
     has = ~F.col("_del")
     same = F.lit(True)
     for p in payload:
-        same = same & F.col(p).eqNullSafe(F.col(f"_prev.{p}"))
+        same = same & comparable(F.col(p), spec.dtype(p)).eqNullSafe(comparable(F.col(f"_prev.{p}"), spec.dtype(p)))
 
     def row(kind: str, src: str | None) -> Column:
         vals = [F.col(f"_prev.{p}") if src == "prev" else F.col(p) for p in payload]

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from keyfold.operators.scan import running
 from keyfold.spec import EntitySpec
 
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+#: Nulls are written, and timestamps with all their digits.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def image_struct(spec: EntitySpec, source: Column | None = None) -> Column:

@@ -12,8 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
-# Field types the strict JSON decoder knows how to check.
-_SUPPORTED = (T.IntegerType, T.LongType, T.ShortType, T.StringType, T.BooleanType, T.DoubleType)
+from keyfold.functions.json_strict import supported
+
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class EntitySpec:
         schema = T.StructType.fromDDL(columns_ddl)
         fields = []
         for sf in schema.fields:
-            if not isinstance(sf.dataType, _SUPPORTED):
+            if not supported(sf.dataType):
                 raise ValueError(f"unsupported column type {sf.dataType} for {sf.name}")
             fields.append(Field(sf.name, sf.dataType, not sf.nullable))
         missing = [k for k in key if k not in schema.fieldNames()]
