@@ -21,7 +21,7 @@ from keyfold.operators.decode import RECORD_ID
 from keyfold.plans import inputs as I
 from keyfold.plans.tables import current_rows
 from keyfold.session import run_dir
-from keyfold.sources.sinks import write_keyed_table
+from keyfold.sources.sinks import write_keyed_table, write_table
 from keyfold.spec import CLIENTS, COMPANIES, PAYMENTS, PORTFOLIO_INPUTS
 
 SLOTS = [slot for slot, _spec in PORTFOLIO_INPUTS]
@@ -67,13 +67,15 @@ def key_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined row after every event that leaves its client complete."""
-    return P.history(P.portfolio_steps(merged_log(spark, data_dir), SLOTS))
+    """The joined row after every event that leaves its client complete, written as a table."""
+    rows = P.history(P.portfolio_steps(merged_log(spark, data_dir), SLOTS))
+    return write_table(rows, run_dir(spark, "portfolio-history"))
 
 
 def portfolio_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio as an upsert changelog (+I, +U, -D), one row per change."""
-    return P.upsert_changelog(P.portfolio_steps(merged_log(spark, data_dir), SLOTS))
+    """The portfolio as an upsert changelog (+I, +U, -D), one row per change, written as a table."""
+    rows = P.upsert_changelog(P.portfolio_steps(merged_log(spark, data_dir), SLOTS))
+    return write_table(rows, run_dir(spark, "portfolio-changelog"))
 
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,9 @@ def test_old_key_named_without_a_move_gets_a_state_row(spark):
     assert rows[3]["client"] is None and rows[4]["client"]["name"] == "y"
     comp = {r["clientId"]: r["complete"] for r in PF.key_completeness(spark, log.write()).collect()}
     assert comp == {3: False, 4: False}
+
+
+def test_changelog_and_history_are_stored(spark, trace_dir):
+    for job, name in ((PF.portfolio_changelog, "portfolio-changelog-"), (PF.portfolio_history, "portfolio-history-")):
+        files = job(spark, trace_dir).inputFiles()
+        assert files and all(f"/{name}" in f for f in files)
