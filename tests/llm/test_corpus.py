@@ -190,6 +190,31 @@ def test_short_lines_of_many_documents_stay_once(spark):
     assert got == {i: t.replace("read more here\n", "") if 0 < i < 6 else t for i, t in rows}
 
 
+def test_an_unrelated_line_with_an_equal_stretch_hides_no_match(spark):
+    line = [f"w{chr(97 + i)}" for i in range(24)]
+    # Made-up decoys: each shares the leading tokens and one stretch with the line, and comes first.
+    decoys = [" ".join(w if j < 2 or 2 + 3 * k <= j < 5 + 3 * k else f"d{chr(97 + k)}{chr(97 + j)}"
+                       for j, w in enumerate(line)) for k in range(8)]
+    rows = [*enumerate(decoys), (10, " ".join(line)), (11, " ".join(line[:-1] + ["other"]))]
+    got = {r.doc_id: r.text for r in templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(rows) | {11: ""}
+
+
+def test_common_lines_of_code_stay(spark):
+    rows = [(i, f"def f{chr(97 + i)}(x):\n    if x is None:\n        return None\n    x = x + {i}\n    return x\n\n# {i}")
+            for i in range(6)]
+    got = {r.doc_id: r.text for r in templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(rows)
+
+
+def test_texts_that_share_an_id_lose_their_own_lines(spark):
+    line = "these are the terms of use that all pages of this site repeat at their very end"
+    rows = [(1, line), (2, "first\n" + line), (2, line + "\nsecond"), (2, line + "\nsecond"), (3, f"a\n{line}\nb\n{line}\n")]
+    got = [(r.doc_id, r.text, r.n_dropped) for r in
+           templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got) == [(1, line, 0), (2, "first", 1), (2, "second", 1), (2, "second", 1), (3, "a\nb\n", 2)]
+
+
 def test_pieces_round_trip(spark, odd_docs, prose, tokenizers):
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(prose, SCHEMA))
     got = pieces.encoded(docs, os.path.join(tokenizers, "piece_bpe_32k.model")).collect()
