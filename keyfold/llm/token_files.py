@@ -7,7 +7,9 @@ and a full read spreads over all stripes.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,20 +22,36 @@ from keyfold.llm.common import slices, stored
 
 #: Words whose ids a worker remembers, and words given to the tokenizer at once.
 REMEMBERED, AT_ONCE = 400_000, 20_000
+#: A run of Latin letters and the marks that close it; the tokenizer splits between them.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space and splits there.
 
     Such a tokenizer gives a text the ids of its words, one after the other, so
-    each word needs to be encoded only once while it is remembered.
+    each word needs to be encoded only once while it is remembered.  Plain words are put
+    together from lower-case letters and closing marks, which many words share; those go
+    straight to the tokenizer's model.  The tokenizer must fold case and part letters from marks.
     """
 
     def __init__(self, specification: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(specification)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        # The characters that the model reads in place of each Latin one.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.read_as = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(ord("!"), 256)}
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = array("I", [t.id for t in self.model.tokenize(part.translate(self.read_as))]).tobytes()
+            self.parts[part] = ids
+        return ids
 
     def _learn(self, words: list[str]) -> None:
         starts = np.cumsum([0, *(len(w) + 1 for w in words)])
@@ -47,8 +65,16 @@ class WordEncoder:
         """Little-endian 32-bit ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        if len(self.parts) > REMEMBERED:
+            self.parts = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
+        new = []
+        for word in set().union(*split).difference(self.known):
+            plain = PLAIN.fullmatch(word)
+            if plain:
+                self.known[word] = self._part(plain[1].lower()) + self._part(plain[2])
+            else:
+                new.append(word)
         for i in range(0, len(new), AT_ONCE):
             self._learn(new[i:i + AT_ONCE])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
