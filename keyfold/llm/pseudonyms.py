@@ -22,18 +22,17 @@ EMAIL = r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]{0,62}[A-Za-z0-9])?@(?:[A-Za-z0-9-]+\.)+
 IPV4 = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![0-9-])"
 PHONE = r"(?<![0-9])\+?\d{0,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![0-9])"
+#: Digit groups of any number; possessive, as a long run would exhaust the stack of a matcher that can go back.
+GROUPS = (rf"{_NO_WORD_BEFORE}\d++{_NO_WORD_AFTER}(?:[ -]\d++{_NO_WORD_AFTER})*+"
+          rf"(?:[.-]\d{{1,4}}{_NO_WORD_AFTER}){{0,3}}")
 #: Digit groups that may hold a card number, with others next to it; see ``parts``.
-RUN = rf"{_NO_WORD_BEFORE}\d(?:[ -]?\d){{12,200}}{_NO_WORD_AFTER}(?:[.-]\d{{1,4}}{_NO_WORD_AFTER}){{0,3}}"
+RUN = rf"(?=\d(?:[ -]?\d){{12}}){GROUPS}"
 #: All formats; where two fit at one place, the first listed wins.
 ANY = "|".join((EMAIL, IPV4, DATE, RUN, PHONE))
 ROUNDS = 6
 _FIRST_DAY, _DAYS = "1900-01-01", 73_049
 
 
-def _stream(key: str, round_: int, half: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(round_)), half), 256)
-
-
 def _shift(half: Column, stream: Column) -> Column:
     """Rotate each letter within its alphabet and each digit within 0-9 by the stream's amounts."""
     def one(char: Column, i: Column) -> Column:
@@ -49,7 +48,7 @@ def _shift(half: Column, stream: Column) -> Column:
     return F.array_join(F.transform(F.filter(F.split(half, ""), lambda c: c != ""), one), "")
 
 
-def permuted(value: Column, key: str) -> Column:
+def permuted(value: Column, key: Column) -> Column:
     """Keyed permutation of a string that keeps the class of every character.
 
     Each round rotates one half by amounts drawn from the other half, and the
@@ -60,7 +59,7 @@ def permuted(value: Column, key: str) -> Column:
                     F.substring(value, cut + 1, F.length(value)).alias("b"))
 
     def turn(state: Column, i: Column) -> Column:
-        stream = F.sha2(F.concat_ws("|", F.lit(key), i.cast("string"), state["b"]), 256)
+        stream = F.sha2(F.concat_ws("|", key, i.cast("string"), state["b"]), 256)
         return F.struct(state["b"].alias("a"), _shift(state["a"], stream).alias("b"))
 
     done = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), pair, turn)
@@ -117,20 +116,20 @@ def parts(hit: Column) -> Column:
 
     start = F.struct(hit.alias("rest"), F.array().cast("array<string>").alias("out"))
     cut = F.aggregate(F.sequence(F.lit(1), 2 * F.size(F.split(hit, "[^0-9]"))), start, step)["out"]
-    return F.when(hit.rlike(f"^(?:{RUN})$"), cut).otherwise(F.array(hit))
+    return F.when(hit.rlike(f"^(?:{GROUPS})$"), cut).otherwise(F.array(hit))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     digits = _digits(value)
     body = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     return _in_shape(value, F.concat(body, ((10 - check_sum(body, 0) % 10) % 10).cast("string")))
 
 
-def _number(value: Column, size: int, key: str) -> Column:
+def _number(value: Column, size: int, key: Column) -> Column:
     """Keyed permutation of the numbers below ``size``.
 
     The Feistel network covers the next even power of two; a result beyond the
-    range is permuted again, here up to 16 times, and then left to the last step,
+    range is permuted again, here up to 64 times, and then left to the last step,
     which keeps the value itself.
     """
     half = ((size - 1).bit_length() + 1) // 2
@@ -140,7 +139,7 @@ def _number(value: Column, size: int, key: str) -> Column:
         pair = F.struct(F.shiftright(x, half).alias("a"), x.bitwiseAND(mask).alias("b"))
 
         def turn(state: Column, i: Column) -> Column:
-            stream = F.sha2(F.concat_ws("|", F.lit(key), i.cast("string"), state["b"].cast("string")), 256)
+            stream = F.sha2(F.concat_ws("|", key, i.cast("string"), state["b"].cast("string")), 256)
             draw = F.conv(F.substring(stream, 1, 8), 16, 10).cast("long").bitwiseAND(mask)
             return F.struct(state["b"].alias("a"), state["a"].bitwiseXOR(draw).alias("b"))
 
@@ -152,20 +151,20 @@ def _number(value: Column, size: int, key: str) -> Column:
                        lambda x, _: F.when(x < size, x).otherwise(network(x)))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date")).cast("long")
     new = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), _number(day, _DAYS, key).cast("int")), "yyyy-MM-dd")
     return F.when(day.isNull(), value).otherwise(new)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     octets = F.split(value, r"\.")
     number = reduce(lambda a, i: a * 256 + F.get(octets, F.lit(i)).cast("long"), range(4), F.lit(0).cast("long"))
     new = _number(number, 1 << 32, key)
     return F.concat_ws(".", *(F.shiftright(new, 24 - 8 * i).bitwiseAND(255).cast("string") for i in range(4)))
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     return F.concat(permuted(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
 
 
@@ -176,7 +175,7 @@ def kind(value: Column) -> Column:
             .when(value.rlike(f"^{PHONE}$"), "phone").when(is_card(value), "card"))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one matched value; a number that fails its check stays as it is."""
     of = kind(value)
     return (F.when(of == "email", _email(value, key)).when(of == "ip", _address(value, key))
@@ -188,13 +187,16 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with pseudonyms, and ``kinds``, the kinds replaced in order of place.
 
     A null text stays null and has no kinds.  Repeated rows stay repeated; other
-    columns are ignored.  Keep ``key`` secret: it undoes the pseudonyms.
+    columns are ignored.  Keep ``key`` secret: it undoes the pseudonyms.  Plans and event
+    logs don't show it, as it is read from a table of one row.
     """
-    text = F.col("text")
+    text, secret = F.col("text"), F.col("secret")
+    secrets = docs.sparkSession.sql("SELECT * FROM VALUES (:key) AS t(secret)", {"key": key})
     # Every format has a digit or an at sign.
     searched = text.rlike("[0-9@]")
     values = F.when(searched, F.flatten(F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), parts)))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       secrets.scalar().alias("secret")).select(
         "doc_id", F.when(searched, replaced(
-            text, ANY, lambda hit: F.array_join(F.transform(parts(hit), lambda x: pseudonym(x, key)), ""))).otherwise(text).alias("text"),
+            text, ANY, lambda hit: F.array_join(F.transform(parts(hit), lambda x: pseudonym(x, secret)), ""))).otherwise(text).alias("text"),
         F.array_compact(F.transform(F.coalesce(values, F.array().cast("array<string>")), kind)).alias("kinds"))

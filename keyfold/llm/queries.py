@@ -15,9 +15,6 @@ from keyfold.llm import (byte_pairs, decontamination, language, maxent, pieces,
 from keyfold.llm.common import read_table
 from keyfold.session import run_dir
 
-#: Key of the pseudonyms where the caller gives none by PSEUDONYM_KEY; set your own for real data.
-SAMPLE_KEY = "sample key"
-
 
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -83,9 +80,13 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced by pseudonyms of the same format."""
+    """Every document's text with personal data replaced by pseudonyms of the same format.
+
+    PSEUDONYM_KEY holds the key.  Without it a random key is drawn, so that pseudonyms link
+    the documents of this run only.
+    """
     return pseudonyms.pseudonymised(read_table(spark, data_dir, "documents"),
-                                    os.environ.get("PSEUDONYM_KEY", SAMPLE_KEY))
+                                    os.environ.get("PSEUDONYM_KEY") or os.urandom(32).hex())
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -251,6 +251,21 @@ def test_personal_data_next_to_other_digits(spark):
     assert got[0].text[:16] == got[3].text[:16] != card and phone not in got[3].text + got[2].text + got[4].text
 
 
+def test_a_card_is_found_anywhere_in_a_long_run_of_digits(spark):
+    # A well-known test number among made-up groups that fail the check.
+    card, other = "4111 1111 1111 1111", "1000"
+    rows = [(i, " ".join([other] * i + [card] + [other] * (250 - i))) for i in (0, 1, 46, 47, 48, 49, 120, 249, 250)]
+    rows.append((300, "7" * 100_000))
+    for r in pseudonyms.pseudonymised(spark.createDataFrame(rows, SCHEMA), "k").collect():
+        assert card not in r.text and (r.doc_id == 300 or "card" in r.kinds), r.doc_id
+
+
+def test_plans_do_not_show_the_key(spark):
+    found = pseudonyms.pseudonymised(spark.createDataFrame([(1, "call 555-123-4567")], SCHEMA), "hidden-key-1")
+    found.collect()
+    assert "hidden-key-1" not in found._jdf.queryExecution().toString()
+
+
 def test_language_model_scores(spark, odd_docs, prose):
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(prose, SCHEMA)).selectExpr(
         "*", "coalesce(doc_id % 5 = 1, false) AS test")
