@@ -4,12 +4,13 @@ import collections
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import Log, client, company, event, payment
 from keyfold.operators.changelog import expand_copies
 from keyfold.plans import feeds
 from keyfold.plans import portfolio as PF
-from keyfold.sources.topics import FileTopics
+from keyfold.sources.topics import FileTopics, spread
 from keyfold.streaming import jobs as SJ
 from keyfold.streaming import totals as ST
 from test_streaming import split_topics
@@ -78,3 +79,17 @@ def test_console_prints_every_row(spark, capsys):
     printed = collections.Counter(line.split(">")[0] for line in capsys.readouterr().out.splitlines() if "> " in line)
     assert printed == {r.label: r["count"] for r in out.groupBy("label").count().collect()}
     assert set(printed.values()) == {25}
+
+
+def test_large_parts_of_a_log_are_spread(spark):
+    """All records lie in one part: alone, or among as many empty ones as there are cores."""
+    log = spark.range(8000).selectExpr("0 AS partition", "id AS offset")
+    one, many = log.coalesce(1), log.repartition(16, "partition")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (spread(one), spread(many, always=True)):
+            sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
