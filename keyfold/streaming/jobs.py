@@ -31,7 +31,7 @@ from keyfold.operators import encode as E
 from keyfold.operators import portfolio as P
 from keyfold.operators.offsets import SEEN_DDL, unseen
 from keyfold.session import run_dir
-from keyfold.sources.sinks import read_keyed_table, upsert_keyed_table
+from keyfold.sources.sinks import print_lines, read_keyed_table, upsert_keyed_table
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, spread
 from keyfold.spec import CLIENTS, PORTFOLIO_COLUMNS, PORTFOLIO_INPUTS, EntitySpec
 
@@ -120,10 +120,9 @@ LABELS = {"input:client": "Client", "input:company": "Companies", "input:payment
 
 
 def print_rows(changes: DataFrame, label: str) -> None:
-    """Print each change under a label, one partition at a time."""
+    """Print each change under a label, where it lies."""
     values = [c for c in changes.columns if c not in ("kind", *D.POSITION)]
-    for r in changes.select("kind", F.to_json(F.struct(*values), E.JSON_OPTIONS).alias("row")).toLocalIterator():
-        print(f"{label}> {r['kind']} {r['row']}")
+    print_lines(changes.select(F.format_string("%s> %s %s", F.lit(label), "kind", F.to_json(F.struct(*values), E.JSON_OPTIONS))))
 
 
 def run_batch_fold(spark: SparkSession, topics, run: StreamRun, preset: str, outputs: set[str],

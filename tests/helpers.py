@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import os
+import re
+import subprocess
+import sys
 import tempfile
 
 import pyarrow as pa
@@ -76,3 +80,22 @@ def naive(t):
 def oracle_streams(folder, **kw):
     slots = {"client": "clients", "company": "companies", "payment": "payments"}
     return {s: O.kept_events(read_rows(folder, t), t, **kw) for s, t in slots.items()}
+
+
+def printed(module: str, job: str, folder: str) -> collections.Counter:
+    """Lines printed under each label by a job in a session of its own, its workers' lines included.
+
+    What the driver prints by itself counts under no label.
+    """
+    script = f"""
+import contextlib, io
+from {module} import {job}
+from keyfold.session import local_session
+with contextlib.redirect_stdout(io.StringIO()) as own:
+    {job}(local_session(4), {folder!r})
+assert "> " not in own.getvalue()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", script], cwd=root, stdout=subprocess.PIPE, stderr=subprocess.STDOUT, text=True)
+    assert done.returncode == 0, done.stdout[-2000:]
+    return collections.Counter(m[1] for m in re.finditer(r"^(\w+)> [+-][IUD] ", done.stdout, re.M))

@@ -2,6 +2,7 @@
 
 import tempfile
 
+from helpers import printed
 from keyfold.plans import tables as TB
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, KafkaTopics, RoutedTopics, read_table
 from keyfold.streaming import jobs as SJ
@@ -20,11 +21,10 @@ def expected_portfolio(spark, folder):
             for i, c in clients.items() if i in companies and i in newest}
 
 
-def test_extracts_to_portfolio(spark, small_dir, capsys):
+def test_extracts_to_portfolio(spark, small_dir):
     got = [tuple(r) for r in relay.extracts_to_portfolio(spark, small_dir).collect()]
     assert len(got) == len(set(got)) and set(got) == expected_portfolio(spark, small_dir)
-    labels = {line.split(">")[0] for line in capsys.readouterr().out.splitlines() if "> " in line}
-    assert labels == {"Client", "Companies", "Payments", "Portfolio"}
+    assert set(printed("keyfold.streaming.relay", "extracts_to_portfolio", small_dir)) == {"Client", "Companies", "Payments", "Portfolio"}
 
 
 def test_limited_batches_and_a_restart(spark, small_dir):
