@@ -11,7 +11,7 @@ from keyfold.operators import portfolio as P
 from keyfold.operators.decode import POSITION
 from keyfold.plans.portfolio import SLOTS, merged_log
 from keyfold.session import run_dir
-from keyfold.sources.sinks import write_table
+from keyfold.sources.sinks import print_lines, write_table
 from keyfold.sources.topics import read_table
 from keyfold.spec import CLIENTS, PAYMENTS, EntitySpec
 
@@ -80,8 +80,8 @@ def publish_portfolio_changelog(spark: SparkSession, data_dir: str,
 
 def labelled_console_output(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """Each input's changelog and the portfolio changelog under a label, as a
-    console sink prints them.  With ``show`` every row is printed, one partition
-    at a time."""
+    console sink prints them.  With ``show`` every row is printed by the worker
+    that holds it.  Each changelog is written as a table, so it is made only once."""
     from keyfold.plans import portfolio as PF
     from keyfold.plans import tables as TB
 
@@ -97,8 +97,8 @@ def labelled_console_output(spark: SparkSession, data_dir: str, show: bool = Tru
         lab = df.select(F.lit(label).alias("label"), "kind", "clientId",
                         F.to_json(F.struct(*payload), E.JSON_OPTIONS).alias("row"),
                         "topic", "partition", "offset", "timestamp")
+        lab = write_table(lab, run_dir(spark, f"labelled-{label}"))
         if show:
-            for r in lab.toLocalIterator():
-                print(f"{label}> {r['kind']} {r['clientId']} {r['row']}")
+            print_lines(lab.select(F.format_string("%s> %s %s %s", "label", "kind", "clientId", "row")))
         out = lab if out is None else out.unionByName(lab)
     return out

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import Log, client, company, event, payment
+from helpers import Log, client, company, event, payment, printed
 from keyfold.operators.changelog import expand_copies
 from keyfold.plans import feeds
 from keyfold.plans import portfolio as PF
@@ -74,11 +74,12 @@ def test_many_copies_of_one_row(spark):
     assert {r.x: r["count"] for r in expand_copies(counted).groupBy("x").count().collect()} == {"a": 25_001, "b": 1}
 
 
-def test_console_prints_every_row(spark, capsys):
-    out = feeds.labelled_console_output(spark, clients_log(25).write())
-    printed = collections.Counter(line.split(">")[0] for line in capsys.readouterr().out.splitlines() if "> " in line)
-    assert printed == {r.label: r["count"] for r in out.groupBy("label").count().collect()}
-    assert set(printed.values()) == {25}
+def test_console_prints_every_row(spark):
+    folder = clients_log(25).write()
+    out = feeds.labelled_console_output(spark, folder, show=False)
+    lines = printed("keyfold.plans.feeds", "labelled_console_output", folder)
+    assert lines == {r.label: r["count"] for r in out.groupBy("label").count().collect()}
+    assert set(lines.values()) == {25}
 
 
 def test_large_parts_of_a_log_are_spread(spark):
