@@ -15,7 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     node's neighbours to the smallest of them, first the larger ones and then
     the smaller ones, until each component is a star; the number of steps grows
     with the logarithm of the component size.  Only minima are gathered for each
-    node, so a node with very many neighbours needs no large group.
+    node, so a node with very many neighbours needs no large group.  All joins are
+    merge joins, as a broadcast would pass the nodes through the driver in every step.
     """
     edges = stored(edges.select("a", "b").where("a <> b"), "edges")
     state = None
@@ -23,10 +24,10 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
         # Larger neighbours of each node go to the smallest node of its neighbourhood.
-        large = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct()
+        large = both.where("other > node").join(least.hint("merge"), "node").select(F.col("other").alias("node"), "root").distinct()
         # Then each node and its smaller neighbours go to the smallest of those.
         low = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(low, "node")
+        small = large.join(low.hint("merge"), "node")
         edges = stored(
             small.select(F.col("root").alias("a"), F.col("low").alias("b")).where("a <> b")
             .union(low.select("node", "low")).distinct(), "edges")

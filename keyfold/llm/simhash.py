@@ -124,7 +124,7 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     placed = prints.select("fingerprint").mapInArrow(run, "anchor long, fingerprint long, home boolean")
     at_home = placed.where("home").select("anchor", F.col("fingerprint").alias("a"))
     near = placed.select("anchor", F.col("fingerprint").alias("b"))
-    return at_home.join(near, "anchor").where("a < b").where(
+    return at_home.hint("merge").join(near, "anchor").where("a < b").where(
         F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).select("a", "b")
 
 
@@ -136,15 +136,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     link like any other.  Repeated rows stay repeated.  A row without an id
     takes part but never names a component, unless no member has an id: then the
     component's id is null.  Columns other than ``doc_id`` and ``text`` are ignored.
+    Fingerprints are joined by merging, so that none pass through the driver.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     groups = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
     linked = components(close_pairs(groups, distance))
-    member = (groups.join(linked, groups.fingerprint == linked.node, "left")
+    member = (groups.join(linked.hint("merge"), groups.fingerprint == linked.node, "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     named = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = member.join(named, "root").select("fingerprint", "component_id")
-    return marked.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_print = member.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return marked.join(of_print.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def hex_digits(column: str) -> Column:

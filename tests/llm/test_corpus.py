@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from keyfold.llm import (decontamination, language, maxent, pieces, pseudonyms, quality, secrets, simhash, templates,
+import corpus_pipeline
+from keyfold.llm import (common, decontamination, language, maxent, pieces, pseudonyms, quality, secrets, simhash, templates,
                          token_files)
 from keyfold.session import run_dir
 
@@ -45,6 +46,22 @@ def test_fingerprints_and_groups(spark, odd_docs, prose):
         assert (r.component_id if r.component_id is not None else math.inf) == first[group[r.fingerprint % 2**64]]
 
 
+def test_groups_do_not_pass_through_the_driver(spark, prose, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return common.stored(df, name)
+
+    monkeypatch.setattr("keyfold.llm.simhash.stored", noted)
+    monkeypatch.setattr("keyfold.llm.components.stored", noted)
+    docs = spark.createDataFrame([*prose, (900, prose[0][1])], SCHEMA)
+    noted(simhash.near_duplicates(docs), "groups")
+    noted(corpus_pipeline.one_of_each_group(spark, docs, ""), "first-of-groups")
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_anchors_miss_no_close_pair():
     draw = np.random.default_rng(1)
     base = draw.integers(-2**63, 2**63, 300)
