@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from keyfold.functions import json_strict as J
 from keyfold.operators import decode as D
 from keyfold.plans.entities import publish_changes, table_changelog
 from keyfold.sources.topics import FileTopics
@@ -49,6 +50,13 @@ def test_wrong_members_are_rejected(spark, table):
     assert [r.reason for r in decoded(spark, table, [GOOD | f for f in fine])] == [None] * len(fine)
 
 
+def test_nested_objects_are_read_once(table):
+    """However many fields an object has, its value and its check each take it apart once."""
+    place = table.row_type["place"].dataType
+    for sql in J.checked_value("place", "'OBJECT'", place):
+        assert sql.count("struct<`city`") == 1
+
+
 def test_order_of_map_entries_is_no_change(spark, table):
     """The second event only swaps map entries; the third one changes a value in the map."""
     row = table.row_type.simpleString()
