@@ -58,20 +58,53 @@ def with_templates(docs: DataFrame, least_tokens: int, least_open: int) -> DataF
                         tokens, lambda t: F.xxhash64(t).bitwiseAND((1 << 15) - 1).cast("short"))).alias("words")))
 
 
-def _stretches() -> Column:
-    """Hashes of the stretches of ``words``, each with its place and node."""
-    count = F.size("words")
+def _stretches(words: str = "words") -> Column:
+    """Hashes of the stretches of a line's ``words``, each with its place and node."""
+    count = F.size(words)
     width = F.ceil((count - LEADING) / STRETCHES).cast("int")
     return F.array_compact(F.array(*(F.when(LEADING + width * k < count, F.xxhash64(
-        "node", F.lit(k), F.slice("words", F.lit(LEADING + 1) + width * k, width))) for k in range(STRETCHES))))
+        "node", F.lit(k), F.slice(words, F.lit(LEADING + 1) + width * k, width))) for k in range(STRETCHES))))
+
+
+def _alike(pairs: DataFrame, lines: DataFrame, least_equal: float) -> DataFrame:
+    """``same`` of the ``pairs`` of lines that share a stretch and have most words equal, place by place."""
+    words = lines.select("same", "node", "words")
+    equal = F.size(F.filter(F.zip_with("words", "other_words", lambda a, b: a == b), lambda same: same))
+    return (pairs.distinct().join(words, "same")
+            .join(words.select(F.col("same").alias("other"), F.col("words").alias("other_words")), "other")
+            .where(equal >= least_equal * F.size("words"))
+            .where(F.arrays_overlap(_stretches(), _stretches("other_words"))).select("same").distinct())
+
+
+def _pairs_by_rare_words(left: DataFrame, lines: DataFrame, least_equal: float) -> DataFrame:
+    """Pairs of each line in ``left`` with all lines of earlier documents that can have enough equal words.
+
+    Of a line's words, at most a known number may differ from those of its partner.  So any
+    choice of one word more has one that the partner has in the same place, and the
+    rarest ones lead to the fewest lines.
+    """
+    spot = F.xxhash64("node", "place", "word").alias("spot")
+    spots = (lines.join(left.select("node").distinct(), "node", "left_semi")
+             .select(F.col("doc_id").alias("other_doc"), F.col("same").alias("other"), "node", F.posexplode("words").alias("place", "word"))
+             .select("other_doc", "other", spot))
+    shared = spots.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
+    own = (left.select("doc_id", "same", "node", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+           .select("doc_id", "same", "size", spot))
+    # Words that only the line itself has are the rarest, and lead nowhere.
+    rarest = F.size("spots") - F.ceil(least_equal * F.col("size")).cast("int") + 1
+    rare = (own.join(shared, "spot").groupBy("doc_id", "same", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("spots")).where(rarest > 0)
+            .select("doc_id", "same", F.explode(F.slice("spots", F.lit(1), rarest)["spot"]).alias("spot")))
+    return rare.join(spots, "spot").where("other_doc < doc_id").select("same", "other")
 
 
 def varied_templates(placed: DataFrame, least_equal: float) -> DataFrame:
     """``same`` of long lines whose first document comes after one with a variation of the line.
 
     Only lines under a node that several documents reach are read further.  Where more than
-    ``COMPARED`` lines share a stretch, each is compared with the first of them, and with
-    the first that shares any two such stretches.
+    ``COMPARED`` lines share a stretch, each is first compared with the first of them, and with
+    the first that shares any two such stretches.  Most lines of a common template end there;
+    the others are looked up among all earlier lines by their rarest words.
     """
     nodes = stored(placed.where("node IS NOT NULL").groupBy("node")
                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
@@ -93,12 +126,10 @@ def varied_templates(placed: DataFrame, least_equal: float) -> DataFrame:
         "parts", lambda b: F.xxhash64(F.least(a, b), F.greatest(a, b))))))).alias("part"))
     heads = twos.groupBy("part").agg(F.min(F.struct("doc_id", "same")).alias("head"))
     far = twos.join(heads, "part").where("head.doc_id < doc_id").select("same", F.col("head.same").alias("other"))
+    found = stored(_alike(near.unionAll(far), lines, least_equal), "varied-lines")
 
-    words = lines.select("same", "words")
-    equal = F.size(F.filter(F.zip_with("words", "other_words", lambda a, b: a == b), lambda same: same))
-    return (near.unionAll(far).distinct().join(words, "same")
-            .join(words.select(F.col("same").alias("other"), F.col("words").alias("other_words")), "other")
-            .where(equal >= least_equal * F.size("words")).select("same").distinct())
+    left = stored(lines.join(many.select("same").join(found, "same", "left_anti"), "same", "left_semi"), "lines-left")
+    return found.unionAll(_alike(_pairs_by_rare_words(left, lines, least_equal), lines, least_equal))
 
 
 def recurring_lines(docs: DataFrame, least_tokens: int = 8, least_open: int = 16, least_equal: float = 0.7,

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -217,6 +218,16 @@ def test_an_unrelated_line_with_an_equal_stretch_hides_no_match(spark):
     assert got == dict(rows) | {11: ""}
 
 
+def test_many_unrelated_lines_with_equal_stretches_hide_no_match(spark):
+    line = [f"w{chr(97 + i)}" for i in range(24)]
+    # Made-up decoys: for any two stretches, five earlier lines share just these with the line.
+    decoys = [" ".join(w if j < 2 or (j - 2) // 3 in pair else f"d{chr(97 + n // 26)}{chr(97 + n % 26)}{chr(97 + j)}"
+                       for j, w in enumerate(line)) for n, pair in enumerate([*combinations(range(8), 2)] * 5)]
+    rows = [*enumerate(decoys), (200, " ".join(line)), (201, " ".join(line[:-1] + ["other"]))]
+    got = {r.doc_id: r.text for r in templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(rows) | {201: ""}
+
+
 def test_common_lines_of_code_stay(spark):
     rows = [(i, f"def f{chr(97 + i)}(x):\n    if x is None:\n        return None\n    x = x + {i}\n    return x\n\n# {i}")
             for i in range(6)]
