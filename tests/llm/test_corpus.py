@@ -94,12 +94,20 @@ def test_quality_counts_and_noise(spark, odd_docs, prose):
     assert 999 not in kept and len(kept & {i for i, _ in prose}) >= 38
 
 
+def test_unusual_punctuation_raises_the_perplexity(spark, prose):
+    usual = prose[0][1].replace(" ", ", ")
+    rows = [(i, t.replace(" ", ", ")) for i, t in prose] + [(1, usual), (2, usual.replace(",", "\\"))]
+    got = {r.doc_id: r.log_perplexity for r in quality.judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[2] > got[1]
+
+
 def test_kneser_ney_sums_to_one():
     draw = np.random.default_rng(2)
-    codes, counts = np.unique(draw.integers(0, 6, (4000, 4)) @ np.array([1 << 18, 1 << 12, 1 << 6, 1]), return_counts=True)
+    places = np.array([1 << 32, 1 << 24, 1 << 16, 1 << 8, 1])
+    codes, counts = np.unique(draw.integers(0, 6, (4000, 5)) @ places, return_counts=True)
     model = quality.kneser_ney(codes, counts)
-    for context in (codes[0] >> 6, 63 << 12 | 5):
-        every = (np.full(64, context) << 6 | np.arange(64)).astype(np.uint32)
+    for context in (codes[0] >> 8, 255 << 24 | 5):
+        every = (np.full(256, context) << 8 | np.arange(256)).astype(np.uint64)
         assert np.exp(model.log_probability(every)).sum() == pytest.approx(1, abs=1e-4)
 
 
