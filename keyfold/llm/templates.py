@@ -110,7 +110,7 @@ def varied_templates(placed: DataFrame, least_equal: float) -> DataFrame:
                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                         F.min("same").alias("low"), F.max("same").alias("high"))
                    .where("first < last AND low < high").select("node"), "shared-nodes")
-    lines = stored(placed.select("doc_id", "same", "node", "words").join(nodes, "node", "left_semi").groupBy("same")
+    lines = stored(placed.select("doc_id", "same", "node", "words").join(nodes.hint("merge"), "node", "left_semi").groupBy("same")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("node").alias("node"), F.first("words").alias("words")),
                    "compared-lines")
     keys = lines.select("doc_id", "same", F.explode(_stretches()).alias("part"))
@@ -138,6 +138,8 @@ def recurring_lines(docs: DataFrame, least_tokens: int = 8, least_open: int = 16
 
     Documents are ordered by ``doc_id``.  Templates of long lines are counted by their
     first and last document alone, so one that fills many documents needs no large group.
+    Nodes, templates and dropped places grow with the documents, so their joins merge
+    and send none of them through the driver.
     """
     placed = stored(with_templates(docs, least_tokens, least_open), "line-templates")
     long = (placed.where("NOT short").groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -148,7 +150,7 @@ def recurring_lines(docs: DataFrame, least_tokens: int = 8, least_open: int = 16
     # A varied template goes from its first document too.
     varied = varied_templates(placed, least_equal).select("same", F.lit(None).cast("long").alias("first"))
     shared = stored(long.unionAll(short).unionAll(varied), "shared-lines")
-    return (placed.select("doc_id", "row", "place", "same").join(shared, "same").where("first IS NULL OR doc_id > first")
+    return (placed.select("doc_id", "row", "place", "same").join(shared.hint("merge"), "same").where("first IS NULL OR doc_id > first")
             .groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("drop")))
 
 
@@ -172,7 +174,7 @@ def without_recurring_lines(docs: DataFrame, least_tokens: int = 8, least_open:
     # The text travels once, beside the other columns.
     others = F.struct(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("text", "n_dropped")))
     found = (rows.select(others.alias("row"), "text", row_id().alias("id"))
-             .join(drops.withColumnRenamed("row", "id"), "id", "left"))
+             .join(drops.withColumnRenamed("row", "id").hint("merge"), "id", "left"))
     # What lies between two dropped lines, or a dropped line and an end, is kept as one piece.
     lines = F.split("text", "\n")
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "drop"), F.concat("drop", F.array(F.size("lines"))),
