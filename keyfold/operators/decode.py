@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.functions import json_strict as J
 from keyfold.functions.kinds import kind_of, kind_sql
@@ -62,7 +63,10 @@ def decode_sql(spec: EntitySpec, any_op: bool = False, source: str = "{raw}") ->
                 numbers.append(f"{J.whole_number(m, t)} AS {whole}")
                 numbers.append(f"{J.wide_number(m, t)} AS {wide}")
             value, ok = J.checked_value(m, t, f.dtype, whole, wide)
-            if f.required:
+            if f.required and isinstance(f.dtype, T.StringType):
+                # The type tells that a string is there; extracting it again would be costly.
+                ok = f"({t} <=> 'STRING')"
+            elif f.required:
                 ok = f"({ok} AND ({value}) IS NOT NULL)"
             values.append(f"{value} AS {_q(f'_{side}_{f.name}')}")
             oks.append(ok)

@@ -123,3 +123,9 @@ def test_op_validation(spark, cases_dir):
 def test_imageless_events(spark, cases_dir):
     rows = R.imageless_events(spark, cases_dir).collect()
     assert sorted(r["op"] for r in rows) == ["c", "d"]
+
+
+def test_strings_are_extracted_once():
+    """Each extraction from a VARIANT is costly, so required strings are checked by their type."""
+    sql = D.decode_sql(CLIENTS)
+    assert [sql.count(f"try_variant_get(_ai.`{f}`, '$', 'string')") for f in ("name", "surname", "patronymic", "sex")] == [1] * 4
