@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.scan import running
+from keyfold.session import run_dir
+from keyfold.sources.sinks import write_table
 from keyfold.spec import EntitySpec
 
 #: Nulls are written, and timestamps with all their digits.
@@ -84,6 +86,10 @@ def partition_of(key_bytes: Column, partitions: int) -> Column:
 def assign_offsets(records: DataFrame, order: list[str]) -> DataFrame:
     """Give each record an offset that increases with ``order`` inside its
     partition: a distributed range sort, then ids that grow across the sorted
-    partitions (offsets may have gaps, as topic offsets may)."""
-    ordered = records.orderBy("partition", *order)
+    partitions (offsets may have gaps, as topic offsets may).
+
+    The sort reads its input twice, first to find the ranges.  The records are stored
+    before, so that they are made only once."""
+    spark = records.sparkSession
+    ordered = write_table(records, run_dir(spark, "unordered-records")).orderBy("partition", *order)
     return ordered.withColumn("offset", F.monotonically_increasing_id())

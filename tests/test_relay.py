@@ -3,6 +3,7 @@
 import tempfile
 
 from helpers import printed
+from keyfold.operators.encode import assign_offsets
 from keyfold.plans import tables as TB
 from keyfold.sources.topics import TOPIC_SCHEMA, FileTopics, KafkaTopics, RoutedTopics, read_table
 from keyfold.streaming import jobs as SJ
@@ -93,3 +94,18 @@ def test_kafka_options():
     topics.write(sink, "portfolio", 3)
     assert sink.done == [("key", "value"), "kafka", "saved"]
     assert sink.options_given == {"kafka.bootstrap.servers": "broker:9092", "topic": "portfolio", "kafka.acks": "all"}
+
+
+def test_records_are_made_once_for_their_offsets(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    records = spark.range(1000).selectExpr("CAST(id % 3 AS INT) AS partition", "-id AS place")
+    found = assign_offsets(records.mapInArrow(count, records.schema), ["place"]).collect()
+    assert made.value == 1000
+    rows = sorted((r.partition, r.offset, r.place) for r in found)
+    assert [(p, at) for p, _offset, at in rows] == sorted((i % 3, -i) for i in range(1000))
